@@ -142,3 +142,43 @@ SELECT territory, total_sales,
             ELSE total_sales / sum(coalesce(total_sales, 0)) OVER () END AS share
 FROM ({SALES_BY_TERRITORY_SQL})
 """
+
+
+# ---- enrichment with a replaceable territory file --------------------------------------------
+
+def start_refreshing_enrichment(spark: SparkSession, source: DataFrame, schema, territory_lines: str,
+                                file_name: str, folder: str, trigger: dict | None = None):
+    """Enrich a purchase stream with a territory file that may be replaced while it runs.
+
+    ``territory_lines`` is a Parquet folder of (file_name, line_no, line) rows.  Every
+    micro-batch reads it afresh, so a replaced file applies from the next micro-batch on; rows
+    already written keep the mapping of their batch.  Purchases are kept once with a null
+    territory when their state is not listed.  Output: decoded purchase columns, ``territory``
+    and the ``batch_id`` that enriched them, appended to ``folder/result`` (a replayed batch
+    rewrites its own partition).
+    """
+    from eventide.functions.payload import decode_purchases
+    from eventide.sources.territories import territory_rows
+
+    purchases = decode_purchases(source, schema, with_local=False)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dim = territory_rows(spark.read.parquet(territory_lines), file_name)
+        out = enrich(batch, F.broadcast(dim), on=("state", "state"), how="left").withColumn("batch_id", F.lit(batch_id))
+        out.write.mode("overwrite").parquet(f"{folder}/result/batch_id={batch_id}")
+
+    return (purchases.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).foreachBatch(write).start())
+
+
+def stream_static_join_with_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase stream enriched with the full territory file, re-read every micro-batch."""
+    from eventide.sources.messages import table_stream
+    from eventide.streaming.sinks import run_to_end
+
+    inputs = Inputs(spark, tables_dir)
+    folder = run_folder(spark, "stream_static_join_with_refresh")
+    run_to_end(start_refreshing_enrichment(
+        spark, table_stream(spark, inputs.path("purchase_messages")), inputs.purchase_schema,
+        inputs.path("territory_file"), FULL_FILE, folder))
+    return spark.read.parquet(f"{folder}/result")
