@@ -68,38 +68,46 @@ def item_recommendations(spark: SparkSession, tables_dir: str, top: int = 10) ->
 
 # ---- purchase propensity --------------------------------------------------------------------
 
-FEATURES = ["log_item_views", "log_customer_views", "log_customer_purchases", "log_pair_views", "hour"]
+FEATURES = ["log_item_views", "log_customer_views", "log_customer_purchases", "log_pair_views",
+            "log_recent_pair_views", "customer_conversion", "item_conversion"]
 
 
 def labelled_views(purchases: DataFrame, views: DataFrame, hours: float = 1.0) -> DataFrame:
     """Views with non-null customer and item, labelled 1.0 when the customer bought that item
-    at or up to ``hours`` after the view."""
+    at or up to ``hours`` after the view, with ``recent_pair_views``: the customer's views of
+    the same item in the ``hours`` before (this one included)."""
     keys = ["customerid", "itemid"]
     v = views.filter(F.col("customerid").isNotNull() & F.col("itemid").isNotNull()).select(
         "partition", "sequenceNumber", *keys, "enqueuedTime")
     p = purchases.filter(F.col("customerid").isNotNull() & F.col("itemid").isNotNull())
-    out = lookback(v, p, keys, "enqueuedTime", "enqueuedTime", hours * 3600.0, {"_later": "count"}, forward=True)
+    band = hours * 3600.0
+    out = lookback(v, p, keys, "enqueuedTime", "enqueuedTime", band, {"_later": "count"}, forward=True)
+    out = lookback(out, v, keys, "enqueuedTime", "enqueuedTime", band, {"recent_pair_views": "count"})
     return out.withColumn("label", (F.col("_later") > 0).cast("double")).drop("_later")
 
 
 def propensity_features(labelled: DataFrame, purchases: DataFrame, cutoff) -> DataFrame:
-    """Add the feature columns, counted over activity before ``cutoff`` only."""
+    """Add the feature columns; counts come from activity before ``cutoff`` only."""
     hist_v = labelled.filter(F.col("enqueuedTime") < cutoff)
     hist_p = purchases.filter((F.col("enqueuedTime") < cutoff) & F.col("customerid").isNotNull())
     item_v = hist_v.groupBy("itemid").agg(F.count(F.lit(1)).alias("iv"))
     cust_v = hist_v.groupBy("customerid").agg(F.count(F.lit(1)).alias("cv"))
     pair_v = hist_v.groupBy("customerid", "itemid").agg(F.count(F.lit(1)).alias("pv"))
     cust_p = hist_p.groupBy("customerid").agg(F.count(F.lit(1)).alias("cp"))
+    item_p = hist_p.filter(F.col("itemid").isNotNull()).groupBy("itemid").agg(F.count(F.lit(1)).alias("ip"))
     f = (labelled.join(item_v, "itemid", "left").join(cust_v, "customerid", "left")
-         .join(pair_v, ["customerid", "itemid"], "left").join(cust_p, "customerid", "left"))
+         .join(pair_v, ["customerid", "itemid"], "left").join(cust_p, "customerid", "left")
+         .join(item_p, "itemid", "left")).fillna(0, subset=["iv", "cv", "pv", "cp", "ip"])
     return f.select(
         "*",
-        F.log1p(F.coalesce("iv", F.lit(0))).alias("log_item_views"),
-        F.log1p(F.coalesce("cv", F.lit(0))).alias("log_customer_views"),
-        F.log1p(F.coalesce("cp", F.lit(0))).alias("log_customer_purchases"),
-        F.log1p(F.coalesce("pv", F.lit(0))).alias("log_pair_views"),
-        F.hour(F.col("enqueuedTime")).cast("double").alias("hour"),
-    ).drop("iv", "cv", "pv", "cp")
+        F.log1p("iv").alias("log_item_views"),
+        F.log1p("cv").alias("log_customer_views"),
+        F.log1p("cp").alias("log_customer_purchases"),
+        F.log1p("pv").alias("log_pair_views"),
+        F.log1p("recent_pair_views").alias("log_recent_pair_views"),
+        (F.col("cp") / (F.col("cv") + F.lit(1.0))).alias("customer_conversion"),
+        (F.col("ip") / (F.col("iv") + F.lit(1.0))).alias("item_conversion"),
+    ).drop("iv", "cv", "pv", "cp", "ip")
 
 
 def purchase_propensity_model(spark: SparkSession, tables_dir: str, holdout: float = 0.2) -> DataFrame:
