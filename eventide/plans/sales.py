@@ -111,7 +111,7 @@ def running_view_counts_by_item(spark: SparkSession, tables_dir: str) -> DataFra
     return _finite_running_total(spark, tables_dir, "item_views")
 
 
-# ---- reference statements for tests (DuckDB over the raw tables) ---------------------------
+# ---- the same results as DuckDB statements over the raw tables, for tests ----------------
 
 SALES_BY_STATE_SQL = f"""
 SELECT state, sum(totalsaleamount) AS total_sales FROM ({DECODED_PURCHASES_SQL}) p GROUP BY state
