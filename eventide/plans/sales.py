@@ -85,6 +85,31 @@ def start_running_total(spark: SparkSession, tables_dir: str, folder: str, kind:
     return snapshot_table(result, f"{folder}/result", f"{folder}/checkpoint", trigger=trigger)
 
 
+class LiveTotals:
+    """A running-total stream and its newest complete result."""
+
+    def __init__(self, spark: SparkSession, query: StreamingQuery, result_path: str):
+        self.spark = spark
+        self.query = query
+        self.result_path = result_path
+
+    def result(self) -> DataFrame:
+        """The totals as of the last finished micro-batch."""
+        return read_snapshot(self.spark, self.result_path)
+
+    def stop(self) -> None:
+        self.query.stop()
+
+
+def live_running_total(spark: SparkSession, tables_dir: str, kind: str, folder: str | None = None,
+                       trigger: dict | None = None) -> LiveTotals:
+    """Start a running-total stream (see :func:`start_running_total`) and return a handle whose
+    :meth:`LiveTotals.result` can be queried while it runs.  Reusing ``folder`` resumes it."""
+    folder = folder or run_folder(spark, f"live_{kind}")
+    query = start_running_total(spark, tables_dir, folder, kind, trigger or {"processingTime": "5 seconds"})
+    return LiveTotals(spark, query, f"{folder}/result")
+
+
 def _finite_running_total(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     folder = run_folder(spark, f"running_{kind}")
     run_to_end(start_running_total(spark, tables_dir, folder, kind))

@@ -139,3 +139,35 @@ def test_refreshing_enrichment_picks_up_a_replaced_file(spark, small, scratch):
     out = spark.read.parquet(f"{folder}/result").filter("state = 'NY'")
     by_batch = {r.batch_id: r.territory for r in out.select("batch_id", "territory").distinct().collect()}
     assert by_batch[min(by_batch)] == "Old" and by_batch[max(by_batch)] == "New"
+
+
+def test_live_totals_are_queryable_while_running(spark, small):
+    live = sales.live_running_total(spark, small, "territory", trigger={"processingTime": "1 second"})
+    try:
+        live.query.processAllAvailable()
+        got = live.result()
+        assert rows_of(got) == rows_of(sales.territory_totals(Inputs(spark, small).purchases(),
+                                                              Inputs(spark, small).territories()))
+        assert live.query.isActive
+    finally:
+        live.stop()
+
+
+def test_interval_join_state_is_dropped_behind_the_watermark(spark, small, scratch):
+    folder = f"{scratch}/{uuid.uuid4().hex}"
+    query = run_to_end(start_views_after_purchase(spark, small, folder, how="left"))
+    last = query.lastProgress["stateOperators"][0]
+    # after the end marker only the two marker messages may remain in the join state
+    assert last["numRowsTotal"] <= 2, last
+
+
+def test_delimited_reader_reads_a_territory_text_file(spark, small, scratch):
+    from eventide.sources.territories import read_delimited
+    lines = spark.read.parquet(f"{small}/territory_file.parquet").filter(
+        "file_name = 'territories_partial.txt'").orderBy("line_no").select("line").collect()
+    path = f"{scratch}/{uuid.uuid4().hex}.txt"
+    with open(path, "w") as fh:
+        fh.write("\n".join(r.line for r in lines) + "\n")
+    df = read_delimited(spark, path)
+    assert df.columns == ["state", "territory"]
+    assert df.filter("state = 'MA'").first().territory == "Prairie"
