@@ -52,15 +52,17 @@ def interval_join_streams(purchases: DataFrame, views: DataFrame, territories: D
 
 
 def start_views_after_purchase(spark: SparkSession, tables_dir: str, folder: str, how: str = "inner",
-                               end_of_input: bool = True, trigger: dict | None = None) -> StreamingQuery:
+                               end_of_input: bool = True, trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the interval join over replays of both hubs; rows are appended to ``folder/result``.
 
     With ``end_of_input`` both replays get their end marker before the start, so the run ends
-    with every padded row emitted.
+    with every padded row emitted; use that only without a per-trigger cap (see
+    :func:`run_views_after_purchase_to_end`).
     """
     inputs = Inputs(spark, tables_dir)
-    purchases = Replay(spark, inputs.path("purchase_messages"), f"{folder}/purchase_source")
-    views = Replay(spark, inputs.path("view_messages"), f"{folder}/view_source")
+    purchases = Replay(spark, inputs.path("purchase_messages"), f"{folder}/purchase_source", max_files_per_trigger)
+    views = Replay(spark, inputs.path("view_messages"), f"{folder}/view_source", max_files_per_trigger)
     if end_of_input:
         purchases.end(end_purchase_body())
         views.end(end_view_body())
@@ -70,9 +72,28 @@ def start_views_after_purchase(spark: SparkSession, tables_dir: str, folder: str
     return append_table(result, f"{folder}/result", f"{folder}/checkpoint", trigger=trigger)
 
 
+def run_views_after_purchase_to_end(spark: SparkSession, tables_dir: str, folder: str, how: str = "inner",
+                                    max_files_per_trigger: int | None = None) -> None:
+    """Run the interval join over both whole replays and flush every padded row.
+
+    With a per-trigger cap the data is consumed first and the end markers follow in a restart
+    from the same checkpoint, so the markers never overtake data.
+    """
+    if max_files_per_trigger is None:
+        run_to_end(start_views_after_purchase(spark, tables_dir, folder, how=how))
+        return
+    run_to_end(start_views_after_purchase(spark, tables_dir, folder, how, end_of_input=False,
+                                          max_files_per_trigger=max_files_per_trigger))
+    inputs = Inputs(spark, tables_dir)
+    Replay(spark, inputs.path("purchase_messages"), f"{folder}/purchase_source").end(end_purchase_body())
+    Replay(spark, inputs.path("view_messages"), f"{folder}/view_source").end(end_view_body())
+    run_to_end(start_views_after_purchase(spark, tables_dir, folder, how, end_of_input=False,
+                                          max_files_per_trigger=max_files_per_trigger))
+
+
 def _finite(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     folder = run_folder(spark, f"views_after_purchase_{how}")
-    run_to_end(start_views_after_purchase(spark, tables_dir, folder, how=how))
+    run_views_after_purchase_to_end(spark, tables_dir, folder, how)
     return spark.read.parquet(f"{folder}/result")
 
 

@@ -59,9 +59,30 @@ def start_windowed(spark: SparkSession, tables_dir: str, folder: str, kind: str,
     return append_table(result, f"{folder}/result", f"{folder}/checkpoint", trigger=trigger)
 
 
+def run_windowed_to_end(spark: SparkSession, tables_dir: str, folder: str, kind: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Run a windowed aggregate over the whole replay and emit every window.
+
+    Unthrottled, the end marker goes in with the data (one micro-batch plus the closing no-data
+    batch).  With a per-trigger cap the data is consumed first, in as many micro-batches as it
+    takes, and the marker follows in a restart from the same checkpoint, so no data row is ever
+    behind a watermark raised by the marker.
+    """
+    if max_files_per_trigger is None:
+        run_to_end(start_windowed(spark, tables_dir, folder, kind))
+        return
+    run_to_end(start_windowed(spark, tables_dir, folder, kind, end_of_input=False,
+                              max_files_per_trigger=max_files_per_trigger))
+    hub = "purchase_messages" if kind == "state_hourly" else "view_messages"
+    replay = Replay(spark, Inputs(spark, tables_dir).path(hub), f"{folder}/source", max_files_per_trigger)
+    replay.end(end_purchase_body() if kind == "state_hourly" else end_view_body())
+    run_to_end(start_windowed(spark, tables_dir, folder, kind, end_of_input=False,
+                              max_files_per_trigger=max_files_per_trigger))
+
+
 def _finite(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     folder = run_folder(spark, kind)
-    run_to_end(start_windowed(spark, tables_dir, folder, kind))
+    run_windowed_to_end(spark, tables_dir, folder, kind)
     return spark.read.parquet(f"{folder}/result")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.plans import dedupe, landing, sales, territory
@@ -171,3 +172,33 @@ def test_delimited_reader_reads_a_territory_text_file(spark, small, scratch):
     df = read_delimited(spark, path)
     assert df.columns == ["state", "territory"]
     assert df.filter("state = 'MA'").first().territory == "Prairie"
+
+
+def _time_ordered_tables(spark, small, scratch, chunks=3):
+    """Both hubs staged as several files written in enqueue-time order (one per micro-batch)."""
+    import time as _time
+    folder = f"{scratch}/tables-{uuid.uuid4().hex[:8]}"
+    for name in ("territory_file", "payload_samples"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    for hub in ("purchase_messages", "view_messages"):
+        msgs = spark.read.parquet(f"{small}/{hub}.parquet")
+        ordered = msgs.withColumn("_rank", F.ntile(chunks).over(
+            Window.orderBy("enqueuedTime", "partition", "sequenceNumber")))
+        for i in range(1, chunks + 1):
+            ordered.filter(F.col("_rank") == i).drop("_rank").coalesce(1).write.mode("append").parquet(
+                f"{folder}/{hub}.parquet")
+            _time.sleep(1.1)  # distinct modification times keep the arrival order
+    return folder
+
+
+def test_throttled_replays_give_the_batch_answer(spark, small, scratch):
+    from eventide.plans import coview as cv, windows as wn
+    from tests.conftest import oracle_rows
+    tables = _time_ordered_tables(spark, small, scratch)
+    folder = f"{scratch}/{uuid.uuid4().hex}"
+    wn.run_windowed_to_end(spark, tables, folder, "state_hourly", max_files_per_trigger=1)
+    assert rows_of(spark.read.parquet(f"{folder}/result")) == oracle_rows(small, wn.SALES_BY_STATE_HOURLY_SQL)
+    folder = f"{scratch}/{uuid.uuid4().hex}"
+    cv.run_views_after_purchase_to_end(spark, tables, folder, "left", max_files_per_trigger=1)
+    got = rows_of(spark.read.parquet(f"{folder}/result"))
+    assert got == oracle_rows(small, cv.VIEWS_AFTER_PURCHASE_LEFT_SQL)
