@@ -111,3 +111,16 @@ UNION ALL
     'itemview', {'customerid': _INT, 'itemid': _INT}))}
 ) GROUP BY stream, outcome
 """
+
+INFER_PAYLOAD_SCHEMA_SQL = """
+SELECT file_name, field_path, spark_type, position FROM (
+  SELECT file_name, substr(t.fullkey, 3) AS field_path, t.type AS json_type,
+         CASE WHEN t.type IN ('BIGINT', 'UBIGINT') THEN 'bigint'
+              WHEN t.type = 'DOUBLE' THEN 'double'
+              WHEN t.type = 'BOOLEAN' THEN 'boolean'
+              ELSE 'string' END AS spark_type,
+         CAST(row_number() OVER (PARTITION BY file_name, t.path ORDER BY t.key) AS INTEGER) AS position
+  FROM payload_samples, json_tree(doc) t
+  WHERE t.key IS NOT NULL
+) WHERE json_type NOT IN ('OBJECT', 'ARRAY')
+"""
