@@ -182,3 +182,49 @@ def stream_static_join_with_refresh(spark: SparkSession, tables_dir: str) -> Dat
         spark, table_stream(spark, inputs.path("purchase_messages")), inputs.purchase_schema,
         inputs.path("territory_file"), FULL_FILE, folder))
     return spark.read.parquet(f"{folder}/result")
+
+
+# ---- auditing a territory file replacement ---------------------------------------------------
+
+def mapping_changes(parsed: DataFrame, old_file: str, new_file: str) -> DataFrame:
+    """States whose set of territories differs between two territory files:
+    (state, old_territories, new_territories), each sorted, empty when unlisted."""
+    sets = parsed.filter(F.col("file_name").isin(old_file, new_file)).groupBy("state").agg(
+        F.sort_array(F.collect_set(F.when(F.col("file_name") == old_file, F.col("territory")))).alias("old_territories"),
+        F.sort_array(F.collect_set(F.when(F.col("file_name") == new_file, F.col("territory")))).alias("new_territories"),
+        F.max((F.col("file_name") == old_file).cast("int")).alias("_in_old"),
+        F.max((F.col("file_name") == new_file).cast("int")).alias("_in_new"))
+    changed = (F.col("old_territories") != F.col("new_territories")) | (F.col("_in_old") != F.col("_in_new"))
+    return sets.filter(F.col("state").isNotNull() & changed).select("state", "old_territories", "new_territories")
+
+
+def territory_mapping_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state mapped differently by the full and the partial territory file: both mappings and
+    the purchases and sales whose territory would change if one file replaced the other."""
+    from eventide.sources.territories import PARTIAL_FILE, parse_territory_lines
+    inputs = Inputs(spark, tables_dir)
+    changes = mapping_changes(parse_territory_lines(inputs.table("territory_file")), FULL_FILE, PARTIAL_FILE)
+    per_state = inputs.purchases().filter(F.col("state").isNotNull()).groupBy("state").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("totalsaleamount").alias("total_sales"))
+    return changes.join(per_state, "state", "left").select(
+        "state", F.col("old_territories").alias("full_territories"),
+        F.col("new_territories").alias("partial_territories"),
+        F.coalesce("purchases", F.lit(0)).alias("purchases"), "total_sales")
+
+
+TERRITORY_MAPPING_CHANGES_SQL = f"""
+WITH t AS ({PARSED_TERRITORIES_SQL}),
+m AS (
+  SELECT state,
+         coalesce(list_sort(list_distinct(list(territory) FILTER (WHERE file_name = 'territories_full.txt'
+                                                              AND territory IS NOT NULL))), []) AS full_territories,
+         coalesce(list_sort(list_distinct(list(territory) FILTER (WHERE file_name = 'territories_partial.txt'
+                                                              AND territory IS NOT NULL))), []) AS partial_territories,
+         bool_or(file_name = 'territories_full.txt') AS in_full, bool_or(file_name = 'territories_partial.txt') AS in_partial
+  FROM t WHERE file_name IN ('territories_full.txt', 'territories_partial.txt') AND state IS NOT NULL GROUP BY state),
+p AS (SELECT state, count(*) AS purchases, sum(totalsaleamount) AS total_sales
+      FROM ({DECODED_PURCHASES_SQL}) WHERE state IS NOT NULL GROUP BY state)
+SELECT m.state, full_territories, partial_territories, coalesce(p.purchases, 0) AS purchases, p.total_sales
+FROM m LEFT JOIN p ON m.state = p.state
+WHERE full_territories <> partial_territories OR in_full <> in_partial
+"""
