@@ -51,6 +51,7 @@ def test_local_time_and_day_boundaries(spark):
 
 
 def test_view_payload_quoted_ids(spark):
+    # made-up view message with a quoted id and an extra referrer member
     rows = [(b'{"itemview": {"customerid": "5", "itemid": 6, "referrer": "https://example.test/x"}}', 1, 0, at(0))]
     r = decode_views(envelopes(spark, rows)).first()
     assert r.customerid is None and r.itemid == 6
