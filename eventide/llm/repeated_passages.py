@@ -20,16 +20,34 @@ from eventide.llm.tables import chunks, table
 from eventide.session import run_folder
 
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|\Z)")
+WORD = re.compile(r"\s*\S+\s*")
+#: Long sentences come in parts: one word in so many, chosen by its hash, ends a part wherever it stands.
+PART_WORDS = 16
 #: Two or three common sentences hold this many words; any repeated passage of over 50 words has such spans.
 SPAN_WORDS = 20
 
 
+def sentences_of(text: str) -> Iterator[str]:
+    """The sentences of a text, which join to the text again; long ones come in parts.
+
+    Where a part ends depends on its last word alone, so a passage is cut alike in any surroundings.
+    """
+    for sentence in SENTENCE.findall(text):
+        words, start = WORD.findall(sentence), 0
+        for i, word in enumerate(words[:-1], 1):
+            if xxh3_64_intdigest(word.strip().lower()) % PART_WORDS == 0:
+                yield "".join(words[start:i])
+                start = i
+        if sentence:
+            yield "".join(words[start:]) or sentence
+
+
 def spans_of(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     """The sentences of a text, which join to the text again, and per span its hash and end.
 
     Span ``i`` starts at sentence ``i``.  Case and white space make no difference to the hash.
     """
-    sentences = [s for s in SENTENCE.findall(text) if s]
+    sentences = list(sentences_of(text))
     digests, counts = [], []
     for sentence in sentences:
         words = sentence.lower().split()
