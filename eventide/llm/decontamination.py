@@ -20,9 +20,9 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def word_hashes(text: Column) -> Column:
+def word_hashes(text: Column, between: str = BETWEEN_WORDS) -> Column:
     """Hashes of the words of a text, in order, with A-Z in lower case; null has no words."""
-    words = F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), BETWEEN_WORDS), "")
+    words = F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), between), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
