@@ -34,7 +34,7 @@ NO_PAIR = np.int64(1) << 40
 #: Pieces of more bytes than this merge through a heap: a matrix would take quadratic time.
 MATRIX_BYTES = 2048
 #: Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 class PairRanks:
@@ -43,7 +43,7 @@ class PairRanks:
     def __init__(self, ranks: dict[bytes, int]):
         pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: rank
                  for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
-        self.bits = max(4, (4 * len(pairs)).bit_length())
+        self.bits = max(4, (2 * len(pairs)).bit_length())
         self.keys = np.full(1 << self.bits, -1, np.int64)
         self.ranks = np.full(1 << self.bits, NO_PAIR, np.int64)
         keys, values = np.fromiter(pairs, np.int64, len(pairs)), np.fromiter(pairs.values(), np.int64, len(pairs))
@@ -200,7 +200,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(rank_file)
-        for batch in chunks(batches, 2 << 20):
+        for batch in chunks(batches, 1 << 20):
             ids = bpe.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 

@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 #: Words that one chain of the random field holds; longer texts are several chains.
 CHAIN = 64
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 UNDETERMINED = "und"
 
 
@@ -219,7 +219,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     row, repeated and null ids included.  Of equally likely languages the first by name is taken.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, 4 << 20):
+        for batch in chunks(batches, 1 << 20):
             langs, scores, words = zip(*model.identify(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(langs), pa.array(scores, pa.float64()), pa.array(words, pa.int64())],

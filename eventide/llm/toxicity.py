@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventide.llm.tables import bounded_sample, chunks, held_out_fold, id_and_text, table
 
 WORD = re.compile(r"[^\W\d_]+")
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 SENTENCE = re.compile(r"[^.!?\n]*[^\s.!?][^.!?\n]*[.!?]*")
 
 
