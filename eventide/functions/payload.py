@@ -34,16 +34,21 @@ VIEW_FIELDS = ("customerid", "itemid")
 
 
 def body_text(body: Column | str = "body") -> Column:
-    """Message bytes as text (the bytes are not validated here; the JSON parser rejects bad UTF-8)."""
+    """Message bytes as text (as they are; :func:`parse_payload` rejects invalid UTF-8)."""
     c = F.col(body) if isinstance(body, str) else body
     return c.cast("string")
 
 
 def parse_payload(text: Column, schema: StructType | DataType | str) -> Column:
-    """Parse JSON text into a struct, keeping malformed rows as nulls (PERMISSIVE)."""
+    """Parse text that is exactly one JSON object into a struct; anything else becomes null.
+
+    Invalid UTF-8, text after the object, single quotes and numbers like ``NaN`` are not JSON.
+    """
     if not isinstance(schema, str):
         schema = schema.simpleString() if not isinstance(schema, StructType) else schema
-    return F.from_json(text, schema)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.from_json(F.when(F.is_valid_utf8(text) & alone, text), schema,
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def decode_messages(messages: DataFrame, schema: StructType | str, root: str, fields: tuple[str, ...],

@@ -76,16 +76,23 @@ def lookback(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
         if c not in keys:
             rrows = rrows.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
     rrows = rrows.withColumn("_is_left", F.lit(False)).select(*lrows.columns)
-    both = lrows.unionByName(rrows)
-    # rows at equal times are peers of a range frame, so a right row at the left time counts
-    frame = (0, band) if forward else (-band, 0)
-    w = Window.partitionBy(*keys, "_bk").orderBy("_t").rangeBetween(*frame)
+    # Each right row enters at the first left time that sees it and leaves after the last one, so
+    # running frames do: sums of what entered less what left, and the latest that entered.
+    enter, leave = (-band, 0) if forward else (0, band)
+    step = F.explode(F.array(F.struct(F.lit(0).alias("_order"), F.lit(1).alias("_change"), F.lit(enter).cast("bigint").alias("_shift")),
+                             F.struct(F.lit(2).alias("_order"), F.lit(-1).alias("_change"), F.lit(leave).cast("bigint").alias("_shift"))))
+    steps = rrows.withColumn("_step", step).select(
+        *[F.col(c) for c in lrows.columns if c != "_t"], (F.col("_t") + F.col("_step._shift")).alias("_t"), "_step._order", "_step._change")
+    both = lrows.withColumns({"_order": F.lit(1), "_change": F.lit(0)}).unionByName(steps)
+    w = Window.partitionBy(*keys, "_bk").orderBy("_t", "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last(F.when(F.col("_order") == 0, F.col("_rtime")), ignorenulls=True).over(w)
+    inside = F.unix_micros(latest) >= F.col("_t") - F.lit(0 if forward else band)
     aggs = {}
     for name, kind in outputs.items():
         if kind == "max_time":
-            aggs[name] = F.max("_rtime").over(w)
+            aggs[name] = F.when(inside, latest)
         elif kind == "count":
-            aggs[name] = F.count("_rtime").over(w)
+            aggs[name] = F.sum("_change").over(w)
         else:
             raise ValueError(kind)
     return both.withColumns(aggs).filter("_is_left").select(*lcols, *outputs.keys())

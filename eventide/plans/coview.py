@@ -52,12 +52,12 @@ def interval_join_streams(purchases: DataFrame, views: DataFrame, territories: D
 
 
 def start_views_after_purchase(spark: SparkSession, tables_dir: str, folder: str, how: str = "inner",
-                               end_of_input: bool = True, trigger: dict | None = None,
+                               end_of_input: bool = False, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the interval join over replays of both hubs; rows are appended to ``folder/result``.
 
     With ``end_of_input`` both replays get their end marker before the start, so the run ends
-    with every padded row emitted; use that only without a per-trigger cap (see
+    with every padded row emitted and later data is dropped; use that only for complete input and without a per-trigger cap (see
     :func:`run_views_after_purchase_to_end`).
     """
     inputs = Inputs(spark, tables_dir)
@@ -80,7 +80,7 @@ def run_views_after_purchase_to_end(spark: SparkSession, tables_dir: str, folder
     from the same checkpoint, so the markers never overtake data.
     """
     if max_files_per_trigger is None:
-        run_to_end(start_views_after_purchase(spark, tables_dir, folder, how=how))
+        run_to_end(start_views_after_purchase(spark, tables_dir, folder, how=how, end_of_input=True))
         return
     run_to_end(start_views_after_purchase(spark, tables_dir, folder, how, end_of_input=False,
                                           max_files_per_trigger=max_files_per_trigger))

@@ -41,7 +41,7 @@ def infer_payload_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_outcomes(messages: DataFrame, schema: str, root: str, fields: tuple[str, ...]) -> DataFrame:
     """Classify each message: 'unparsable', 'no_root', 'incomplete' or 'complete'."""
     text = body_text("body")
-    is_object = F.from_json(text, "MAP<STRING, STRING>").isNotNull()
+    is_object = parse_payload(text, "MAP<STRING, STRING>").isNotNull()
     data = parse_payload(text, schema)[root]
     any_null = F.lit(False)
     for f in fields:

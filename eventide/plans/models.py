@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -46,8 +48,15 @@ def fit_recommender(pairs: DataFrame, rank: int = 16, max_iter: int = 10, reg: f
 
 def recommend(model, users: DataFrame, items: DataFrame, pairs: DataFrame, top: int = 10) -> DataFrame:
     """Top ``top`` items per customer not already bought: (customerid, rank, itemid, score)."""
-    extra = top * 2
-    recs = model.recommendForAllUsers(top + extra).select("user", F.posexplode("recommendations").alias("pos", "r"))
+    # whoever bought n items needs top + n candidates; customers are served in groups of similar n
+    owned = users.join(pairs.filter("bought").groupBy("customerid").count(), "customerid", "left").select(
+        "user", F.coalesce("count", F.lit(0)).alias("owned")).checkpoint(eager=True)
+    most, low, limit, parts = owned.agg(F.max("owned")).first()[0] or 0, -1, top, []
+    while low < most:
+        group = owned.filter((F.col("owned") > low) & (F.col("owned") <= limit)).select("user")
+        parts.append(model.recommendForUserSubset(group, top + limit))
+        low, limit = limit, 2 * limit
+    recs = reduce(DataFrame.unionByName, parts).select("user", F.posexplode("recommendations").alias("pos", "r"))
     recs = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     recs = recs.join(users, "user").join(items, "item")
     bought = pairs.filter("bought").select("customerid", "itemid")

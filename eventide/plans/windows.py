@@ -39,10 +39,14 @@ def item_sliding(views: DataFrame, length: str = "10 minutes", slide: str = "5 m
                     "views")
 
 
-def start_windowed(spark: SparkSession, tables_dir: str, folder: str, kind: str, end_of_input: bool = True,
+def start_windowed(spark: SparkSession, tables_dir: str, folder: str, kind: str, end_of_input: bool = False,
                    trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start a windowed aggregate (``kind`` is ``state_hourly`` or ``item_sliding``) over a replay
-    of its hub, appending final windows to ``folder/result``."""
+    of its hub, appending final windows to ``folder/result``.
+
+    ``end_of_input`` closes the stream for good: the watermark passes all later data, so set it
+    only when nothing more will come.
+    """
     inputs = Inputs(spark, tables_dir)
     if kind == "state_hourly":
         replay = Replay(spark, inputs.path("purchase_messages"), f"{folder}/source", max_files_per_trigger)
@@ -69,7 +73,7 @@ def run_windowed_to_end(spark: SparkSession, tables_dir: str, folder: str, kind:
     behind a watermark raised by the marker.
     """
     if max_files_per_trigger is None:
-        run_to_end(start_windowed(spark, tables_dir, folder, kind))
+        run_to_end(start_windowed(spark, tables_dir, folder, kind, end_of_input=True))
         return
     run_to_end(start_windowed(spark, tables_dir, folder, kind, end_of_input=False,
                               max_files_per_trigger=max_files_per_trigger))

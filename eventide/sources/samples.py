@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from eventide.session import work_root
+
 PURCHASE_SAMPLE = "purchase_sample.json"
 VIEW_SAMPLE = "view_sample.json"
 
@@ -45,11 +47,11 @@ def _leaf_type(variant_type: F.Column) -> F.Column:
             .otherwise(F.lit("string")))
 
 
-def leaf_fields(samples: DataFrame, max_depth: int = 32) -> DataFrame:
+def leaf_fields(samples: DataFrame) -> DataFrame:
     """One row per leaf field of each sample document: file_name, field_path, spark_type, position.
 
     Runs distributed: each document is parsed to a variant and its objects are expanded one
-    nesting level per step, so any number of documents of any size can be described.
+    nesting level per step, so any number of documents of any size and depth can be described.
     ``position`` is the 1-based place of the field among its siblings in code-point order of
     their names, which is the order inference gives them.
     """
@@ -57,7 +59,8 @@ def leaf_fields(samples: DataFrame, max_depth: int = 32) -> DataFrame:
     level = samples.select(
         "file_name", F.lit(None).cast("string").alias("parent"), F.parse_json("doc").alias("v"))
     leaves: DataFrame | None = None
-    for _ in range(max_depth):
+    work_root(spark)
+    while True:
         level.createOrReplaceTempView("_eventide_level")
         kids = spark.sql(
             "SELECT l.file_name, l.parent, e.key, e.value "
@@ -68,6 +71,7 @@ def leaf_fields(samples: DataFrame, max_depth: int = 32) -> DataFrame:
             "vtype": F.schema_of_variant("value"),
         })
         kids = kids.withColumn("position", F.row_number().over(_sibling_window()).cast("int"))
+        kids = kids.checkpoint()  # deep documents would else be expanded anew at every level
         is_obj = F.col("vtype").startswith("OBJECT")
         found = kids.filter(~is_obj).select(
             "file_name", "field_path", _leaf_type(F.col("vtype")).alias("spark_type"), "position")
