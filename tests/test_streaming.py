@@ -35,8 +35,8 @@ def test_interval_join_band_edges_and_padding(spark, small, scratch):
              (view(1, 104), 0, 3, at(30.000001)), (view(2, 200), 0, 4, at(5)), (view(4, 400), 0, 5, at(5))]
     tables = _tables(spark, small, scratch, purchases, views)
     inner, left = f"{scratch}/{uuid.uuid4().hex}", f"{scratch}/{uuid.uuid4().hex}"
-    run_to_end(start_views_after_purchase(spark, tables, inner, how="inner"))
-    run_to_end(start_views_after_purchase(spark, tables, left, how="left"))
+    run_to_end(start_views_after_purchase(spark, tables, inner, how="inner", end_of_input=True))
+    run_to_end(start_views_after_purchase(spark, tables, left, how="left", end_of_input=True))
     got = {(r.customerid, r.view_item) for r in spark.read.parquet(f"{inner}/result").collect()}
     assert got == {(1, 102), (1, 103)}
     padded = {(r.customerid, r.transaction_item) for r in spark.read.parquet(f"{left}/result").collect()
@@ -156,7 +156,7 @@ def test_live_totals_are_queryable_while_running(spark, small):
 
 def test_interval_join_state_is_dropped_behind_the_watermark(spark, small, scratch):
     folder = f"{scratch}/{uuid.uuid4().hex}"
-    query = run_to_end(start_views_after_purchase(spark, small, folder, how="left"))
+    query = run_to_end(start_views_after_purchase(spark, small, folder, how="left", end_of_input=True))
     last = query.lastProgress["stateOperators"][0]
     # after the end marker only the two marker messages may remain in the join state
     assert last["numRowsTotal"] <= 2, last
