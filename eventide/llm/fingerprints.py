@@ -11,99 +11,119 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterable, Iterator
-from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from eventide.llm.tables import chunks, id_and_text, table
 
 #: A passage: up to eight words of a line, ending early at a punctuation mark.
-PASSAGE = re.compile(r"(?:[^\s.,;:!?]+[^\S\n]*){1,8}[.,;:!?]*|[.,;:!?]+")
+PASSAGE = re.compile(r"(?:[^\s.,;:!?]++[^\S\n]*+){1,8}+[.,;:!?]*+|[.,;:!?]++")
 #: Cells per part of the table that a fingerprint holds; each digest goes to one cell of each part.
 PART_CELLS, PARTS = 8, 3
-LOW, WHOLE = (1 << 64) - 1, (1 << 128) - 1
 
 
 def passage_digests(text: str) -> set[int]:
     """64-bit digests of the distinct passages of a text."""
-    return {int.from_bytes(blake2b(p.strip().encode(), digest_size=8).digest()) for p in set(PASSAGE.findall(text))}
-
-
-def marked(digest: int) -> int:
-    """The digest with a checksum above it, by which a cell that holds just one digest is known."""
-    return ((digest * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019 ^ digest >> 29) & LOW) << 64 | digest
-
-
-def cells_of(digest: int, size: int) -> tuple[int, int, int]:
-    """The digest's cell in each part of a table with ``size`` cells a part (a power of two)."""
-    return digest & size - 1, size + (digest >> 21 & size - 1), 2 * size + (digest >> 42 & size - 1)
-
-
-def sketch(digests: Iterable[int], size: int) -> list[int]:
-    """Sums of the marked digests in each cell."""
-    table = [0] * (PARTS * size)
-    for digest in digests:
-        value = marked(digest)
-        for cell in cells_of(digest, size):
-            table[cell] += value
-    return table
-
-
-def peel(left: list[int], right: list[int]) -> tuple[set[int], set[int]] | None:
-    """Digests that only the left and only the right table hold; None if too many differ to tell."""
-    size = len(left) // PARTS
-    rest = [a - b for a, b in zip(left, right)]
-    found: tuple[set[int], set[int]] = set(), set()
-    todo = [i for i, value in enumerate(rest) if value & WHOLE]
-    while todo:
-        value = rest[todo.pop()] & WHOLE
-        for side, one in enumerate((value, -value & WHOLE)):
-            digest = one & LOW
-            if one and marked(digest) == one:
-                if digest in found[side]:
-                    return None
-                found[side].add(digest)
-                for cell in cells_of(digest, size):
-                    rest[cell] += one if side else -one
-                    todo.append(cell)
-                break
-    return None if any(value & WHOLE for value in rest) else found
-
-
-def fingerprint(digests: set[int]) -> str:
-    """Number of passages and the first table, as text; equal texts have equal fingerprints."""
-    cells = b"".join((value & WHOLE).to_bytes(16) for value in sketch(digests, PART_CELLS))
-    return f"{len(digests)}:{base64.b64encode(cells).decode()}"
-
-
-def read_fingerprint(text: str) -> tuple[int, list[int]]:
-    count, cells = text.split(":")
-    raw = base64.b64decode(cells)
-    return int(count), [int.from_bytes(raw[i:i + 16]) for i in range(0, len(raw), 16)]
-
-
-def difference(left: set[int], right: set[int], prints: tuple[str, str] | None = None) -> tuple[set[int], set[int]]:
-    """Digests only in the left and only in the right version, by peeling tables four times larger each time."""
-    if prints:
-        found = peel(read_fingerprint(prints[0])[1], read_fingerprint(prints[1])[1])
-        if found is not None:
-            return found
-    size = 4 * PART_CELLS
-    while (found := peel(sketch(left, size), sketch(right, size))) is None:
-        size *= 4
-    return found
-
-
-def likeness(left: set[int], right: set[int], prints: tuple[str, str]) -> float:
-    """Shared passages over all passages of two versions; 1 for two texts without passages."""
-    if prints[0] == prints[1]:
-        return 1.0
-    differing = sum(map(len, difference(left, right, prints)))
-    total = len(left) + len(right)
-    return (total - differing) / (total + differing)
+    return {xxh3_64_intdigest(p.strip()) for p in set(PASSAGE.findall(text))}
+
+
+def checksum(digests: np.ndarray) -> np.ndarray:
+    """A second number for each digest, by which a cell that holds just one digest is known."""
+    return digests * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019) ^ digests >> np.uint64(29)
+
+
+def add_digests(tables: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray | np.uint64 = np.uint64(1)) -> None:
+    """Add each digest, and its checksum, to its cells in the table of its row.
+
+    ``tables`` has the shape (2, rows, cells); a part has a power of two of cells and sums wrap around.
+    """
+    cells = tables.shape[2]
+    size = cells // PARTS
+    values = digests * signs, checksum(digests) * signs
+    for part in range(PARTS):
+        at = rows * cells + part * size + (digests >> np.uint64(21 * part) & np.uint64(size - 1)).astype(np.int64)
+        for table, value in zip(tables, values):
+            np.add.at(table.reshape(-1), at, value)
+
+
+def sketches(digests: list[np.ndarray], size: int) -> np.ndarray:
+    """One table with ``size`` cells a part for each array of digests."""
+    tables = np.zeros((2, len(digests), PARTS * size), np.uint64)
+    if digests:
+        add_digests(tables, np.repeat(np.arange(len(digests)), [len(d) for d in digests]), np.concatenate(digests))
+    return tables
+
+
+def peel(rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Recover the digests that differ from the differences of tables, for all rows at once.
+
+    Gives row, digest and sign (1: only in the left version, -1 as unsigned: only in the right one) of
+    each, and for each row whether all were found; if not, too many differ for the table.
+    """
+    rest = rest.copy()
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))]
+    open_rows = np.arange(rest.shape[1])
+    for _ in range(rest.shape[2]):  # every pass empties a cell, or it is the last
+        sums, checks = rest[:, open_rows]
+        held = (sums | checks) != 0
+        left, right = held & (checksum(sums) == checks), held & (checksum(-sums) == -checks)
+        row, cell = np.nonzero(left | right)
+        if not len(row):
+            break
+        sign = np.where(left[row, cell], np.uint64(1), np.uint64(2**64 - 1))
+        row, digest = open_rows[row], sums[row, cell] * sign
+        order = np.lexsort((digest, row))  # a digest may be alone in several of its cells
+        row, digest, sign = row[order], digest[order], sign[order]
+        new = np.append(True, (row[1:] != row[:-1]) | (digest[1:] != digest[:-1]))
+        row, digest, sign = row[new], digest[new], sign[new]
+        add_digests(rest, row, digest, -sign)
+        found.append((row, digest, sign))
+        open_rows = np.unique(row)
+    return *map(np.concatenate, zip(*found)), ~rest.any(axis=(0, 2))
+
+
+def differences(left: list[np.ndarray], right: list[np.ndarray], first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Digests only in the left and only in the right version of each pair.
+
+    ``first`` holds the differences of the pairs' fingerprint tables; pairs in which too many passages
+    differ are sketched and peeled again in tables four times larger each time.
+    """
+    out: list = [None] * len(left)
+    todo, rest, size = np.arange(len(left)), first, PART_CELLS
+    while len(todo):
+        rows, digests, signs, solved = peel(rest)
+        order = np.argsort(rows, kind="stable")
+        ends = np.searchsorted(rows[order], np.arange(len(todo) + 1))
+        for i in np.nonzero(solved)[0]:
+            own = order[ends[i]:ends[i + 1]]
+            out[todo[i]] = digests[own[signs[own] == 1]], digests[own[signs[own] != 1]]
+        todo, size = todo[~solved], size * 4
+        rest = sketches([left[i] for i in todo], size) - sketches([right[i] for i in todo], size)
+    return out
+
+
+def compare(texts: list[str], pairs: list[tuple[int, int]]) -> tuple[list[str], list[float]]:
+    """Fingerprints of the texts, and for each pair of positions the shared passages over all passages.
+
+    A fingerprint is the number of passages and the first table, as text; equal texts have equal
+    fingerprints, and two texts without passages have the likeness 1.
+    """
+    digests = [np.fromiter(passage_digests(t), np.uint64) for t in texts]
+    tables = sketches(digests, PART_CELLS)
+    cells = np.ascontiguousarray(tables.transpose(1, 2, 0))
+    prints = [f"{len(d)}:{base64.b64encode(c.tobytes()).decode()}" for d, c in zip(digests, cells)]
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    found = differences([digests[i] for i in a], [digests[i] for i in b], tables[:, a] - tables[:, b])
+    likeness = []
+    for i, j, (only_left, only_right) in zip(a, b, found):
+        total, differing = len(digests[i]) + len(digests[j]), len(only_left) + len(only_right)
+        likeness.append((total - differing) / (total + differing) if total else 1.0)
+    return prints, likeness
 
 
 def compare_versions(docs: DataFrame, id_col: str, text_col: str, others: dict[str, str]) -> DataFrame:
@@ -113,25 +133,20 @@ def compare_versions(docs: DataFrame, id_col: str, text_col: str, others: dict[s
     ``<prefix>_likeness`` beside ``doc_id`` and ``fingerprint``.  Null texts are empty ones, and
     each input row gives one row.
     """
-    prefixes = list(others.values())
     columns = [F.coalesce(F.col(c), F.lit("")).alias(f"text_{i}") for i, c in enumerate([text_col, *others])]
     source = docs.select(F.col(id_col).alias("doc_id"), *columns)
-
-    def row(texts: tuple[str, ...]) -> list:
-        digests = [passage_digests(t) for t in texts]
-        prints = [fingerprint(d) for d in digests]
-        out = [prints[0]]
-        for other, print_ in zip(digests[1:], prints[1:]):
-            out += [print_, likeness(digests[0], other, (prints[0], print_))]
-        return out
-
-    names = ["doc_id", "fingerprint", *(f"{p}_{x}" for p in prefixes for x in ("fingerprint", "likeness"))]
-    kinds = [pa.string(), *([pa.string(), pa.float64()] * len(prefixes))]
+    names = ["doc_id", "fingerprint", *(f"{p}_{x}" for p in others.values() for x in ("fingerprint", "likeness"))]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            rows = map(row, zip(*(c.to_pylist() for c in batch.columns[1:])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names)
+            place: dict[str, int] = {}  # a text that several rows hold is fingerprinted once
+            first, *rest = ([place.setdefault(t, len(place)) for t in c.to_pylist()] for c in batch.columns[1:])
+            prints, likeness = compare(list(place), [pair for other in rest for pair in zip(first, other)])
+            columns = [batch.column(0), pa.array([prints[i] for i in first], pa.string())]
+            for k, other in enumerate(rest):
+                columns += [pa.array([prints[i] for i in other], pa.string()),
+                            pa.array(likeness[k * len(first):(k + 1) * len(first)], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     ddl = ", ".join(f"{n} {'double' if n.endswith('likeness') else 'string'}" for n in names[1:])
     return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, {ddl}")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,12 +105,17 @@ def test_archive_round_trip(spark, scratch):
 
 
 def test_fingerprints_recover_the_difference():
-    old = fingerprints.passage_digests(prose(1, 900))
-    new = fingerprints.passage_digests(prose(1, 900) + " " + prose(2, 700))
-    assert fingerprints.difference(old, new) == (old - new, new - old)
-    prints = fingerprints.fingerprint(old), fingerprints.fingerprint(new)
-    assert fingerprints.likeness(old, new, prints) == pytest.approx(len(old & new) / len(old | new))
-    assert fingerprints.likeness(set(), set(), (fingerprints.fingerprint(set()),) * 2) == 1
+    texts = [prose(1, 900), prose(1, 900) + " " + prose(2, 700), prose(1, 890), "", "  ", prose(8, 4000), "one"]
+    sets = [fingerprints.passage_digests(t) for t in texts]
+    pairs = [(i, j) for i in range(len(texts)) for j in range(len(texts))]
+    arrays = [np.fromiter(s, np.uint64) for s in sets]
+    tables = fingerprints.sketches(arrays, fingerprints.PART_CELLS)
+    a, b = np.array(pairs).T
+    found = fingerprints.differences([arrays[i] for i in a], [arrays[j] for j in b], tables[:, a] - tables[:, b])
+    assert [(set(x.tolist()), set(y.tolist())) for x, y in found] == [(sets[i] - sets[j], sets[j] - sets[i]) for i, j in pairs]
+    prints, likeness = fingerprints.compare(texts, pairs)
+    assert likeness == pytest.approx([len(sets[i] & sets[j]) / (len(sets[i] | sets[j]) or 1) if sets[i] | sets[j] else 1 for i, j in pairs])
+    assert prints[3] == prints[4] and len(set(prints)) == len(texts) - 1
 
 
 def test_next_text_follows_the_ids(spark):
