@@ -2,16 +2,17 @@
 
 Parquet has no ``MERGE``.  A :class:`KeyedTable` is therefore kept as
 
-* ``versions/v=<n>/`` — immutable snapshots.  A new snapshot is written next to the old ones and
-  becomes current only once its job has committed (the ``_SUCCESS`` marker), so readers never
-  see a half-written table and nothing is ever overwritten in place;
+* ``versions/v=<n>_batch=<b>/`` — immutable snapshots, each named for the last micro-batch it
+  holds.  A new snapshot is written next to the old ones and becomes current only once its job has
+  committed (the ``_SUCCESS`` marker), so readers never see a half-written table and nothing is
+  ever overwritten in place;
 * ``log/batch_id=<id>/`` — the change rows of each micro-batch.  A batch replayed after a failure
-  overwrites its own folder (dynamic partition overwrite), so a replay changes nothing.
+  overwrites its own folder, so a replay changes nothing.
 
-The table's rows are the current snapshot merged with the log by the table's merge statement,
-which a persistent catalog view exposes to SQL.  Each micro-batch writes only its own changes;
-the merge runs when the table is read, as a join on the key.  A batch rewrite of the whole
-table (a backfill) is published as a new snapshot.
+The table's rows are the current snapshot merged, by the table's merge statement, with the batches
+that the snapshot lacks; persistent catalog views expose them to SQL and follow every new snapshot.
+:meth:`KeyedTable.compact` folds finished batches into a new snapshot, so reads stop growing with
+history.  Older snapshots and batches stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -21,16 +22,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import file_system
+
 # Merge statements.  {base} is the current snapshot, {changes} the change log.
 
-LEDGER_MERGE_SQL = """
+_PURCHASE = "named_struct('customerid', customerid, 'itemid', itemid, 'transactiontime', transactiontime)"
+_LEDGER_MERGE = """
 WITH latest AS (
-  SELECT transactionid,
-         CASE WHEN min(partition) = max(partition)
-              THEN max_by(named_struct('customerid', customerid, 'itemid', itemid, 'transactiontime', transactiontime),
-                          sequenceNumber)
-              ELSE max_by(named_struct('customerid', customerid, 'itemid', itemid, 'transactiontime', transactiontime),
-                          named_struct('t', transactiontime, 'p', partition, 's', sequenceNumber)) END AS v
+  SELECT transactionid, <last> AS v
   FROM {changes} WHERE transactionid IS NOT NULL GROUP BY transactionid
 )
 SELECT CASE WHEN l.transactionid IS NULL THEN b.customerid ELSE l.v.customerid END AS customerid,
@@ -44,10 +43,18 @@ FROM latest l LEFT ANTI JOIN {base} b ON l.transactionid = b.transactionid
 UNION ALL
 SELECT customerid, itemid, transactiontime, transactionid FROM {changes} WHERE transactionid IS NULL
 """
+
+LEDGER_MERGE_SQL = _LEDGER_MERGE.replace("<last>", f"""
+    CASE WHEN min(partition) = max(partition) THEN max_by({_PURCHASE}, sequenceNumber)
+         ELSE max_by({_PURCHASE}, named_struct('t', transactiontime, 'p', partition, 's', sequenceNumber)) END""")
 """Purchases by transactionid: the last-arriving message of an id (highest sequence number;
 across partitions, latest time then highest partition) replaces every row with that id, or is
 inserted; rows without an id are inserted as they are."""
 
+NUMBERED_LEDGER_MERGE_SQL = _LEDGER_MERGE.replace(
+    "<last>", f"max_by({_PURCHASE}, named_struct('b', batch_id, 'r', row_no))")
+"""The same table from changes numbered within their batches: the last change of an id decides."""
+
 LAST_TIME_MERGE_SQL = """
 WITH latest AS (
   SELECT customerid, max_by(last_transaction, batch_id) AS last_transaction
@@ -91,7 +98,7 @@ GROUP BY customerid
 """Last view per customer from per-batch partial results: the latest time (greatest item at
 that time) and the summed view count."""
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)_batch=(-?\d+)$")
 
 
 class KeyedTable:
@@ -109,62 +116,85 @@ class KeyedTable:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        """Committed snapshot numbers, oldest first."""
-        jvm, fs = self._fs()
-        vdir = jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions")
-        if not fs.exists(vdir):
-            return []
+    def _names(self, folder: str) -> list[str]:
+        fs, path = file_system(self.spark, f"{self.root}/{folder}")
+        return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+    def snapshots(self) -> list[tuple[int, str]]:
+        """Last micro-batch held by, and path of, each committed snapshot, oldest first."""
         found = []
-        for status in fs.listStatus(vdir):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def current_path(self) -> str:
-        v = self.versions()
-        if not v:
+        for name in self._names("versions"):
+            path = f"{self.root}/versions/{name}"
+            fs, marker = file_system(self.spark, f"{path}/_SUCCESS")
+            if (m := _VERSION.match(name)) and fs.exists(marker):
+                found.append((int(m[1]), int(m[2]), path))
+        return [(held, path) for _, held, path in sorted(found)]
+
+    def current(self) -> tuple[int, str]:
+        """Last micro-batch held by, and path of, the current snapshot."""
+        found = self.snapshots()
+        if not found:
             raise FileNotFoundError(f"keyed table {self.root} has no committed snapshot")
-        return f"{self.root}/versions/v={v[-1]}"
+        return found[-1]
 
     # -- creation and writes
     def create_if_absent(self, initial: DataFrame | None = None) -> "KeyedTable":
         """Create the first snapshot (from ``initial`` or empty) and an empty change log."""
-        if not self.versions():
-            rows = initial if initial is not None else self.spark.createDataFrame([], self.base_schema)
-            self.publish(rows)
-        jvm, fs = self._fs()
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(self.log_path)):
-            self.spark.createDataFrame([], self.change_schema).write.parquet(f"{self.log_path}/batch_id=-1")
+        if not self._names("log"):
+            self.spark.createDataFrame([], self.change_schema).write.mode("overwrite").parquet(f"{self.log_path}/batch_id=-1")
+        if not self.snapshots():
+            self.publish(initial if initial is not None else self.spark.createDataFrame([], self.base_schema), -1)
         return self
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Record one micro-batch's change rows; a replay of the same batch replaces them."""
         changes.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
 
-    def publish(self, rows: DataFrame) -> str:
-        """Write ``rows`` as the next snapshot; it becomes current when its job commits."""
-        v = self.versions()
-        path = f"{self.root}/versions/v={(v[-1] + 1) if v else 0}"
+    def last_batch(self) -> int:
+        """The newest micro-batch in the change log; -1 if there is none."""
+        return max((int(name.split("=")[1]) for name in self._names("log") if name.startswith("batch_id=")), default=-1)
+
+    def publish(self, rows: DataFrame, held: int) -> str:
+        """Write ``rows``, which hold all micro-batches up to ``held``, as the next snapshot.
+
+        It becomes current when its job commits; registered views then follow it.
+        """
+        taken = [int(m[1]) for name in self._names("versions") if (m := _VERSION.match(name))]
+        path = f"{self.root}/versions/v={max(taken, default=-1) + 1}_batch={held}"
         rows.write.mode("errorifexists").parquet(path)
+        for name in self._names("views"):
+            self._create_view(name)
         return path
 
+    def merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.spark.sql(self.merge_sql, base=base, changes=changes)
+
+    def compact(self, batch_id: int) -> None:
+        """Fold the finished micro-batches up to ``batch_id`` into a new snapshot.
+
+        Reads give the same rows before and after; batches that the snapshot holds are not applied again.
+        """
+        held, path = self.current()
+        if batch_id > held:
+            changes = self.spark.read.parquet(self.log_path).where(F.col("batch_id").between(held + 1, batch_id))
+            self.publish(self.merged(self.spark.read.parquet(path), changes), batch_id)
+
     # -- reads
-    def _sql(self, base: str, changes: str) -> str:
-        return self.merge_sql.format(base=base, changes=changes)
+    def _sql(self) -> str:
+        held, path = self.current()
+        return self.merge_sql.format(base=f"parquet.`{path}`",
+                                     changes=f"(SELECT * FROM parquet.`{self.log_path}` WHERE batch_id > {held})")
 
     def read(self) -> DataFrame:
-        """The table as of now: current snapshot merged with every logged batch."""
-        return self.spark.sql(self._sql(f"parquet.`{self.current_path()}`", f"parquet.`{self.log_path}`"))
+        """The table as of now: current snapshot merged with the logged batches that it lacks."""
+        return self.spark.sql(self._sql())
+
+    def _create_view(self, name: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._sql()}")
 
     def register(self, database: str, name: str) -> None:
-        """Expose the table to SQL as ``database.name`` (a view over the snapshot and the log)."""
+        """Expose the table to SQL as ``database.name``; the name is kept with the table."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        body = self._sql(f"parquet.`{self.current_path()}`", f"parquet.`{self.log_path}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {body}")
+        self._create_view(f"{database}.{name}")
+        fs, path = file_system(self.spark, f"{self.root}/views/{database}.{name}")
+        fs.mkdirs(path)

@@ -35,10 +35,19 @@ OUTPUT = ["territory", "customerid", "transaction_item", "view_item", "view_time
 
 def interval_join_streams(purchases: DataFrame, views: DataFrame, territories: DataFrame, how: str = "inner",
                           band_s: int = BAND_SECONDS, delay: str = "30 seconds") -> DataFrame:
-    """Watermarked purchase-view interval join, then an inner join to the territory rows."""
-    trans = purchases.withWatermark("enqueuedTime", delay).alias("trans")
-    view = views.withWatermark("enqueuedTime", delay).alias("view")
+    """Watermarked purchase-view interval join, then an inner join to the territory rows.
+
+    Time is cut into stretches as long as the band, which are part of the join key, so that one busy
+    customer spreads over many state partitions.  A purchase stays in its own stretch; a view goes to
+    its own and the one before, which between them hold every purchase that it can follow.
+    """
+    seconds = F.unix_seconds("enqueuedTime")
+    stretch = seconds - F.pmod(seconds, F.lit(int(band_s)))
+    trans = purchases.withWatermark("enqueuedTime", delay).withColumn("stretch", stretch).alias("trans")
+    view = (views.withWatermark("enqueuedTime", delay)
+            .withColumn("stretch", F.explode(F.array(stretch, stretch - int(band_s)))).alias("view"))
     cond = ((F.col("trans.customerid") == F.col("view.customerid"))
+            & (F.col("trans.stretch") == F.col("view.stretch"))
             & (F.col("trans.itemid") != F.col("view.itemid"))
             & (F.col("view.enqueuedTime") >= F.col("trans.enqueuedTime"))
             & (F.col("view.enqueuedTime") <= F.col("trans.enqueuedTime") + F.expr(f"INTERVAL {int(band_s)} SECONDS")))
@@ -53,12 +62,15 @@ def interval_join_streams(purchases: DataFrame, views: DataFrame, territories: D
 
 def start_views_after_purchase(spark: SparkSession, tables_dir: str, folder: str, how: str = "inner",
                                end_of_input: bool = False, trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the interval join over replays of both hubs; rows are appended to ``folder/result``.
+                               max_files_per_trigger: int | None = None, purchase_source: DataFrame | None = None,
+                               view_source: DataFrame | None = None) -> StreamingQuery:
+    """Start the interval join; rows are appended to ``folder/result``.
+
+    ``purchase_source`` and ``view_source`` are any streams of hub messages; a hub without one is replayed.
 
     With ``end_of_input`` both replays get their end marker before the start, so the run ends
-    with every padded row emitted and later data is dropped; use that only for complete input and without a per-trigger cap (see
-    :func:`run_views_after_purchase_to_end`).
+    with every padded row emitted and later data is dropped; use that only for complete input and
+    without a per-trigger cap (see :func:`run_views_after_purchase_to_end`).
     """
     inputs = Inputs(spark, tables_dir)
     purchases = Replay(spark, inputs.path("purchase_messages"), f"{folder}/purchase_source", max_files_per_trigger)
@@ -66,8 +78,8 @@ def start_views_after_purchase(spark: SparkSession, tables_dir: str, folder: str
     if end_of_input:
         purchases.end(end_purchase_body())
         views.end(end_view_body())
-    p = decode_purchases(purchases.stream(), inputs.purchase_schema, with_local=False)
-    v = decode_views(views.stream(), inputs.view_schema, with_day=False)
+    p = decode_purchases(purchases.stream() if purchase_source is None else purchase_source, inputs.purchase_schema, with_local=False)
+    v = decode_views(views.stream() if view_source is None else view_source, inputs.view_schema, with_day=False)
     result = interval_join_streams(p, v, pin_dimension(inputs.territories(FULL_FILE)), how=how)
     return append_table(result, f"{folder}/result", f"{folder}/checkpoint", trigger=trigger)
 

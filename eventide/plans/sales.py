@@ -60,20 +60,21 @@ def item_view_counts(views: DataFrame) -> DataFrame:
 # ---- streaming jobs ------------------------------------------------------------------------
 
 def start_running_total(spark: SparkSession, tables_dir: str, folder: str, kind: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, source: DataFrame | None = None) -> StreamingQuery:
     """Start one of the running-total streams, writing snapshots to ``folder/result``.
 
     ``kind`` is ``state``, ``territory``, ``territory_labelled`` or ``item_views``.  The query
     keeps its checkpoint in ``folder/checkpoint``; starting it again with the same folder
-    resumes from there.
+    resumes from there.  ``source`` is any stream of hub messages; without it the table is replayed.
     """
     inputs = Inputs(spark, tables_dir)
+    if source is None:
+        source = table_stream(spark, inputs.path("view_messages" if kind == "item_views" else "purchase_messages"))
     if kind == "item_views":
-        views = decode_views(table_stream(spark, inputs.path("view_messages")), inputs.view_schema, with_day=False)
+        views = decode_views(source, inputs.view_schema, with_day=False)
         result = item_view_counts(views)
     else:
-        purchases = decode_purchases(table_stream(spark, inputs.path("purchase_messages")),
-                                     inputs.purchase_schema, with_local=False)
+        purchases = decode_purchases(source, inputs.purchase_schema, with_local=False)
         if kind == "state":
             result = state_totals(purchases)
         elif kind == "territory":
@@ -102,11 +103,11 @@ class LiveTotals:
 
 
 def live_running_total(spark: SparkSession, tables_dir: str, kind: str, folder: str | None = None,
-                       trigger: dict | None = None) -> LiveTotals:
+                       trigger: dict | None = None, source: DataFrame | None = None) -> LiveTotals:
     """Start a running-total stream (see :func:`start_running_total`) and return a handle whose
     :meth:`LiveTotals.result` can be queried while it runs.  Reusing ``folder`` resumes it."""
     folder = folder or run_folder(spark, f"live_{kind}")
-    query = start_running_total(spark, tables_dir, folder, kind, trigger or {"processingTime": "5 seconds"})
+    query = start_running_total(spark, tables_dir, folder, kind, trigger or {"processingTime": "5 seconds"}, source)
     return LiveTotals(spark, query, f"{folder}/result")
 
 

@@ -14,6 +14,8 @@ and the checkpoint makes a restart resume without loss or repeats.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.payload import DECODED_PURCHASES_SQL, DECODED_VIEWS_SQL, decode_purchases, decode_views
 from eventide.operators.upsert import (
-    LAST_TIME_MERGE_SQL, LAST_VIEW_MERGE_SQL, LEDGER_MERGE_SQL, NEWEST_TIME_MERGE_SQL, KeyedTable)
+    LAST_TIME_MERGE_SQL, LAST_VIEW_MERGE_SQL, LEDGER_MERGE_SQL, NEWEST_TIME_MERGE_SQL, NUMBERED_LEDGER_MERGE_SQL,
+    KeyedTable)
 from eventide.plans.inputs import Inputs
 from eventide.session import run_folder
 from eventide.sources.messages import table_stream
@@ -55,16 +58,28 @@ def batch_last_purchase(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customerid").agg(F.max("enqueuedTime").alias("last_transaction"))
 
 
+def view_name(table: str, folder: str) -> str:
+    """A view name that belongs to the run in ``folder`` alone."""
+    return re.sub(r"\W", "_", f"{table}_{folder.rstrip('/').rsplit('/', 1)[-1]}")
+
+
 def start_purchase_upserts(spark: SparkSession, tables_dir: str, folder: str, keep_newest: bool = False,
-                           database: str = DATABASE, trigger: dict | None = None,
-                           source: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the two-target upsert stream; targets live in ``folder/ledger`` and ``folder/last``."""
+                           database: str = DATABASE, views: tuple[str, str] | None = None, trigger: dict | None = None,
+                           source: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                           compact_every: int = 20) -> StreamingQuery:
+    """Start the two-target upsert stream; targets live in ``folder/ledger`` and ``folder/last``.
+
+    ``source`` is any stream of hub messages; without it the purchase table is replayed.  ``views``
+    names the SQL views of the last-purchase table and the ledger, by default after the folder.
+    Each ``compact_every``-th micro-batch also folds the change logs into new snapshots.
+    """
     inputs = Inputs(spark, tables_dir)
     ledger = ledger_table(spark, f"{folder}/ledger").create_if_absent(inputs.table("purchase_ledger"))
     last = last_purchase_table(spark, f"{folder}/last", keep_newest).create_if_absent(inputs.table("buyer_last_seen"))
-    last.register(database, "buyer_last_seen")
-    ledger.register(database, "purchase_ledger")
-    stream = table_stream(spark, source or inputs.path("purchase_messages"), max_files_per_trigger)
+    last_view, ledger_view = views or (view_name("buyer_last_seen", folder), view_name("purchase_ledger", folder))
+    last.register(database, last_view)
+    ledger.register(database, ledger_view)
+    stream = source if source is not None else table_stream(spark, inputs.path("purchase_messages"), max_files_per_trigger)
     purchases = decode_purchases(stream, inputs.purchase_schema, with_local=False)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -74,6 +89,9 @@ def start_purchase_upserts(spark: SparkSession, tables_dir: str, folder: str, ke
             ledger.write_batch(ledger_changes(batch), batch_id)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            last.compact(batch_id)
+            ledger.compact(batch_id)
 
     return (purchases.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).foreachBatch(merge).start())
@@ -81,7 +99,7 @@ def start_purchase_upserts(spark: SparkSession, tables_dir: str, folder: str, ke
 
 def _run_upserts(spark: SparkSession, tables_dir: str, keep_newest: bool) -> str:
     folder = run_folder(spark, "purchase_upserts")
-    run_to_end(start_purchase_upserts(spark, tables_dir, folder, keep_newest=keep_newest))
+    run_to_end(start_purchase_upserts(spark, tables_dir, folder, keep_newest=keep_newest, compact_every=1))
     return folder
 
 
@@ -107,22 +125,48 @@ def backfill_purchase_ledger(spark: SparkSession, tables_dir: str, target: str |
     """Merge the whole purchase table into the ledger in one batch run, as a new snapshot.
 
     ``target`` is the keyed table's folder; without it a fresh one is created from the given
-    ``purchase_ledger``.  The merged rows are written as the next snapshot, which becomes
-    current only when the write commits; rerunning on the same inputs gives the same table.
+    ``purchase_ledger``.  The messages are merged over the table's first snapshot, from before any
+    stream, so they must include all that a stream has merged since; pause that stream meanwhile.
+    The new snapshot becomes current only when its write commits, and rerunning on the same inputs
+    gives the same table.
     """
     inputs = Inputs(spark, tables_dir)
     root = target or f"{run_folder(spark, 'backfill_purchase_ledger')}/ledger"
     table = ledger_table(spark, root).create_if_absent(inputs.table("purchase_ledger"))
-    base = spark.read.parquet(table.current_path())
-    changes = ledger_changes(decode_purchases(inputs.messages("purchase_messages"), inputs.purchase_schema,
-                                              with_local=False))
-    base.createOrReplaceTempView("_backfill_base")
-    changes.createOrReplaceTempView("_backfill_changes")
-    merged = spark.sql(LEDGER_MERGE_SQL.format(base="_backfill_base", changes="_backfill_changes"))
-    path = table.publish(merged)
+    first = spark.read.parquet(table.snapshots()[0][1])
+    return spark.read.parquet(table.publish(table.merged(first, ledger_changes(inputs.purchases())), table.last_batch()))
+
+
+def compact_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the finished batches of a change log into a new snapshot of the purchase ledger.
+
+    ``ledger_batch_log`` says which batches finished and which of them the old snapshot already
+    holds.  The new snapshot is written beside a new batch log in which it holds them all, so a
+    later run applies only newer batches; it counts once its write has committed.
+    """
+    inputs = Inputs(spark, tables_dir)
+    folder = run_folder(spark, "compact_keyed_table")
+    batches = inputs.table("ledger_batch_log")
+    pending = batches.groupBy("batch_id").agg(F.bool_or("in_snapshot").alias("held")).where("not held")
+    changes = (inputs.table("ledger_change_log").join(pending, "batch_id", "left_semi")
+               .dropDuplicates(["batch_id", "row_no"]))
+    batches.withColumn("in_snapshot", F.lit(True)).write.parquet(f"{folder}/ledger_batch_log.parquet")
+    path = f"{folder}/purchase_ledger.parquet"
+    spark.sql(NUMBERED_LEDGER_MERGE_SQL, base=inputs.table("purchase_ledger"), changes=changes).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def audit_last_purchase_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers whose last-purchase entry differs from their latest purchase in the ledger, and how."""
+    inputs = Inputs(spark, tables_dir)
+    recorded = inputs.table("buyer_last_seen").groupBy("customerid").agg(F.max("last_transaction").alias("recorded_time"))
+    bought = inputs.table("purchase_ledger").groupBy("customerid").agg(F.max("transactiontime").alias("ledger_time"))
+    both = recorded.where("customerid is not null").join(bought.where("customerid is not null"), "customerid", "full")
+    problem = (F.when(F.col("recorded_time").isNull(), "missing").when(F.col("ledger_time").isNull(), "unknown")
+               .when(F.col("recorded_time") < F.col("ledger_time"), "behind").otherwise("ahead"))
+    return both.where("not recorded_time <=> ledger_time").withColumn("problem", problem)
+
+
 # ---- last view per customer -----------------------------------------------------------------
 
 def batch_last_view(views: DataFrame) -> DataFrame:
@@ -138,17 +182,22 @@ def last_view_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def start_last_view(spark: SparkSession, tables_dir: str, folder: str, trigger: dict | None = None,
-                    source: str | None = None, max_files_per_trigger: int | None = None,
-                    database: str = DATABASE) -> StreamingQuery:
-    """Start the stream that keeps each customer's most recent view in ``folder/last_view``."""
+                    source: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                    database: str = DATABASE, view: str | None = None, compact_every: int = 20) -> StreamingQuery:
+    """Start the stream that keeps each customer's most recent view in ``folder/last_view``.
+
+    ``source``, ``view`` and ``compact_every`` are as in :func:`start_purchase_upserts`.
+    """
     inputs = Inputs(spark, tables_dir)
     table = last_view_table(spark, f"{folder}/last_view").create_if_absent()
-    table.register(database, "last_view")
-    stream = table_stream(spark, source or inputs.path("view_messages"), max_files_per_trigger)
+    table.register(database, view or view_name("last_view", folder))
+    stream = source if source is not None else table_stream(spark, inputs.path("view_messages"), max_files_per_trigger)
     views = decode_views(stream, inputs.view_schema, with_day=False)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch_last_view(batch), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact(batch_id)
 
     return (views.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).foreachBatch(merge).start())
@@ -182,6 +231,31 @@ UNION ALL
 SELECT customerid, itemid, transactiontime, transactionid FROM src WHERE transactionid IS NULL
 """
 
+COMPACT_KEYED_TABLE_SQL = """
+WITH src AS (SELECT DISTINCT * FROM ledger_change_log WHERE batch_id IN (
+               SELECT batch_id FROM ledger_batch_log GROUP BY batch_id HAVING NOT bool_or(in_snapshot))),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY transactionid ORDER BY batch_id DESC, row_no DESC) AS r FROM src),
+latest AS (SELECT * FROM ranked WHERE transactionid IS NOT NULL AND r = 1)
+SELECT customerid, itemid, transactiontime, transactionid FROM src WHERE transactionid IS NULL
+UNION ALL
+SELECT l.customerid, l.itemid, l.transactiontime, l.transactionid
+FROM latest l LEFT JOIN purchase_ledger b ON b.transactionid = l.transactionid
+UNION ALL
+SELECT customerid, itemid, transactiontime, transactionid FROM purchase_ledger b
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.transactionid = b.transactionid)
+"""
+
+AUDIT_LAST_PURCHASE_TABLE_SQL = """
+SELECT * FROM (
+  SELECT customerid, max(seen) AS recorded_time, max(bought) AS ledger_time,
+         CASE WHEN max(seen) IS NULL THEN 'missing' WHEN max(bought) IS NULL THEN 'unknown'
+              WHEN max(seen) < max(bought) THEN 'behind' ELSE 'ahead' END AS problem
+  FROM (SELECT customerid, last_transaction AS seen, NULL AS bought FROM buyer_last_seen
+        UNION ALL SELECT customerid, NULL, transactiontime FROM purchase_ledger)
+  WHERE customerid IS NOT NULL GROUP BY customerid)
+WHERE recorded_time IS DISTINCT FROM ledger_time
+"""
+
 LAST_PURCHASE_UPSERT_NEWEST_SQL = """
 WITH p AS (SELECT customerid, enqueuedTime AS t FROM ({decoded})),
 latest AS (SELECT customerid, max(t) AS t FROM (

@@ -40,24 +40,25 @@ def item_sliding(views: DataFrame, length: str = "10 minutes", slide: str = "5 m
 
 
 def start_windowed(spark: SparkSession, tables_dir: str, folder: str, kind: str, end_of_input: bool = False,
-                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start a windowed aggregate (``kind`` is ``state_hourly`` or ``item_sliding``) over a replay
-    of its hub, appending final windows to ``folder/result``.
+                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                   source: DataFrame | None = None) -> StreamingQuery:
+    """Start a windowed aggregate (``kind`` is ``state_hourly`` or ``item_sliding``) over ``source``,
+    any stream of hub messages, or a replay of its hub, appending final windows to ``folder/result``.
 
     ``end_of_input`` closes the stream for good: the watermark passes all later data, so set it
-    only when nothing more will come.
+    only when nothing more will come.  It applies to replays.
     """
     inputs = Inputs(spark, tables_dir)
     if kind == "state_hourly":
         replay = Replay(spark, inputs.path("purchase_messages"), f"{folder}/source", max_files_per_trigger)
         if end_of_input:
             replay.end(end_purchase_body())
-        result = state_hourly(decode_purchases(replay.stream(), inputs.purchase_schema, with_local=False))
+        result = state_hourly(decode_purchases(replay.stream() if source is None else source, inputs.purchase_schema, with_local=False))
     elif kind == "item_sliding":
         replay = Replay(spark, inputs.path("view_messages"), f"{folder}/source", max_files_per_trigger)
         if end_of_input:
             replay.end(end_view_body())
-        result = item_sliding(decode_views(replay.stream(), inputs.view_schema, with_day=False))
+        result = item_sliding(decode_views(replay.stream() if source is None else source, inputs.view_schema, with_day=False))
     else:
         raise ValueError(f"unknown windowed aggregate {kind!r}")
     return append_table(result, f"{folder}/result", f"{folder}/checkpoint", trigger=trigger)

@@ -58,6 +58,12 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its own type."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"

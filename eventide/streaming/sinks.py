@@ -15,9 +15,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.session import file_system
+
 FINITE = {"availableNow": True}
 
 
@@ -38,18 +39,32 @@ def append_table(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
 
 
 def snapshot_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                   name: str | None = None) -> StreamingQuery:
-    """Start a complete-mode query whose every micro-batch result is written to ``path``."""
+                   name: str | None = None, keep: int = 5) -> StreamingQuery:
+    """Start a complete-mode query whose every micro-batch result is written to ``path``.
+
+    The newest ``keep`` results of this run stay, so that readers of an earlier one can finish.
+    """
+    spark = df.sparkSession
+    spark.createDataFrame([], df.schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        target = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        written.append(target)
+        if len(written) > keep:
+            fs, old = file_system(spark, written.pop(0))
+            fs.delete(old, True)
     return _writer(df, checkpoint, trigger, name).outputMode("complete").foreachBatch(write).start()
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete result written by :func:`snapshot_table`."""
-    table = spark.read.parquet(path)
-    newest = table.agg(F.max("batch_id")).first()[0]
-    return table.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    """The newest committed result written by :func:`snapshot_table`; no rows before the first one."""
+    fs, folder = file_system(spark, path)
+    batches = sorted((int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder)
+                      if s.getPath().getName().startswith("batch_id=")), reverse=True)
+    newest = next(b for b in batches if fs.exists(file_system(spark, f"{path}/batch_id={b}/_SUCCESS")[1]))
+    return spark.read.parquet(f"{path}/batch_id={newest}")
 
 
 def live_result(df: DataFrame, name: str, checkpoint: str, mode: str = "complete",

@@ -158,8 +158,8 @@ def test_interval_join_state_is_dropped_behind_the_watermark(spark, small, scrat
     folder = f"{scratch}/{uuid.uuid4().hex}"
     query = run_to_end(start_views_after_purchase(spark, small, folder, how="left", end_of_input=True))
     last = query.lastProgress["stateOperators"][0]
-    # after the end marker only the two marker messages may remain in the join state
-    assert last["numRowsTotal"] <= 2, last
+    # after the end marker only the marker messages may remain in the join state; a view is held in two stretches of time
+    assert last["numRowsTotal"] <= 3, last
 
 
 def test_delimited_reader_reads_a_territory_text_file(spark, small, scratch):
