@@ -3,30 +3,70 @@
 Counts are discounted by Good-Turing, and what the discounts free goes to the words not seen
 after a history, in proportion to their own probability, so that the probabilities after every
 history add up to 1.  A text is its words and one end mark.
+
+Word pairs are nearly as many as words, so they travel packed.  Texts are kept in chunks of a few
+megabytes.  Each chunk asks once for every pair in it; the counts of a pair are summed where its
+history belongs, stored, and sent back to the chunks that asked.  Frequent histories are split
+by the second word, so none of them gathers in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.decontamination import word_hashes
-from eventide.llm.tables import held_out_fold, table
+from eventide.llm.shingles import mix, word_hashes
+from eventide.llm.tables import chunks, held_out_fold, table
 from eventide.session import run_folder
 
-SPACES = r"[\x20\x09-\x0D]+"
 #: Counts up to this one are discounted; larger ones are reliable as they are.
 DISCOUNTED = 5
 #: Stand for the start of a text, as a history, and its end, as a word.
 START, END = 0, 1
+#: Bytes of text in a chunk; tokens whose pairs are counted in one group; tokens after which a history is split.
+CHUNK_BYTES, GROUP_TOKENS, SPLIT_TOKENS = 8 << 20, 2_000_000, 200_000
+
+
+def pack(values: np.ndarray, kind: type) -> bytes:
+    return zstandard.compress(values.astype(kind).tobytes())
+
 
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
 
-def token_pairs(text: Column) -> Column:
-    """Array of (history, word) for the words of a text and its end mark; words are 64-bit hashes."""
-    tokens = F.concat(word_hashes(text, SPACES), F.array(F.lit(END).cast("bigint")))
-    pairs = F.transform(F.array(tokens), lambda words: F.arrays_zip(
-        F.concat(F.array(F.lit(START).cast("bigint")), F.slice(words, 1, F.size(words) - 1)).alias("history"), words.alias("word")))
-    return F.get(pairs, F.lit(0)).cast("array<struct<history: bigint, word: bigint>>")
+
+def chunk_texts(docs: DataFrame) -> DataFrame:
+    """Chunks of the texts of ``doc_id, held_out, text``.
+
+    ``words`` are the distinct words of a chunk and ``counts`` their number in training texts;
+    ``tokens`` holds, packed, the place in ``words`` of each token, text after text.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(chunks(batches, CHUNK_BYTES)):
+            if not batch.num_rows:
+                continue
+            words, bounds = word_hashes(batch.column("text").to_pylist())
+            lengths = np.diff(bounds) + 1
+            tokens = np.insert(words, bounds[1:], np.uint64(END))
+            words, tokens = np.unique(np.append(tokens, np.uint64(START)), return_inverse=True)
+            training = np.repeat(~np.array(batch.column("held_out").to_pylist(), bool), lengths)
+            counts = np.bincount(tokens[:-1], training, len(words)).astype(np.int64)
+            whole = pa.array([0, batch.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()), pa.array([words.view(np.int64)]), pa.array([counts]),
+                 pa.array([pack(tokens[:-1], np.uint32)]), pa.array([lengths.astype(np.int64)]),
+                 pa.ListArray.from_arrays(whole, batch.column("held_out")), pa.ListArray.from_arrays(whole, batch.column("doc_id"))],
+                ["chunk", "words", "counts", "tokens", "lengths", "held_out", "doc_ids"])
+
+    return docs.mapInArrow(run, "chunk bigint, words array<bigint>, counts array<bigint>, tokens binary, lengths array<bigint>, "
+                                f"held_out array<boolean>, doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>")
 
 
 def discounts(counts: DataFrame, column: str) -> list[float]:
@@ -49,51 +89,164 @@ def discounted(count: Column, factors: list[float]) -> Column:
     return count * F.coalesce(F.get(F.array(*map(F.lit, factors)), (count - 1).cast("int")), F.lit(1.0))
 
 
-def train(pairs: DataFrame, path: str) -> tuple[int, int]:
-    """Write the model for all (history, word) rows of ``pairs`` below ``path``; give tokens and distinct words.
+def facts_of_words(texts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per chunk the rows of ``facts`` (keyed by ``word``) about its words, with their places: ``chunk, facts``."""
+    own = [c for c in facts.columns if c != "word"]
+    return (texts.select("chunk", F.posexplode("words").alias("place", "word")).join(facts, "word")
+            .groupBy("chunk").agg(F.collect_list(F.struct("place", *own)).alias("facts")))
+
+
+def spread(facts: pa.ListScalar, name: str, size: int, default: int | float) -> np.ndarray:
+    """One fact about each of ``size`` words of a chunk, in the type of ``default``, which stands where nothing is known."""
+    values = np.full(size, default)
+    if facts.is_valid:
+        values[facts.values.field("place").to_numpy(False)] = facts.values.field(name).to_numpy(False)
+    return values
 
-    ``order=1`` holds ``word, known, p`` and ``order=2`` ``history, word, known, log_p`` for each pair
-    that occurs in ``pairs``, be it in the training rows (``training`` = 1) or only in others.
+
+class Pairs(NamedTuple):
+    """Distinct pairs of a chunk, in order of their groups: places of both words, training count, group, and the pair of each token."""
+
+    history: np.ndarray
+    word: np.ndarray
+    count: np.ndarray
+    group: np.ndarray
+    of_token: np.ndarray
+
+
+def pairs_of(row: dict, words: np.ndarray, known: np.ndarray, groups: int) -> Pairs:
+    tokens, lengths = unpack(row["tokens"].as_py(), np.uint32).astype(np.uint64), row["lengths"].values.to_numpy()
+    before = np.concatenate([tokens[:1], tokens[:-1]])
+    before[np.cumsum(lengths) - lengths] = START  # the start mark sorts first among the words
+    codes, of_token = np.unique(before << np.uint64(32) | tokens, return_inverse=True)
+    count = np.bincount(of_token, np.repeat(~row["held_out"].values.to_numpy(False), lengths), len(codes))
+    history, word = (codes >> np.uint64(32)).astype(np.int64), (codes & np.uint64(2**32 - 1)).astype(np.int64)
+    times = known.copy()
+    times[START] = known[np.searchsorted(words, END)]  # as many texts start as end
+    part = mix(words[word]) % (times[history] // SPLIT_TOKENS + 1).astype(np.uint64)
+    group = (mix(words[history] + mix(part + np.uint64(1))) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return Pairs(history[order], word[order], count[order], group[order], rank[of_token])
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The chunks of the batches, one by one, with their columns as Arrow scalars."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+
+
+def count_pairs(texts: DataFrame, groups: int) -> DataFrame:
+    """Training counts of all pairs, given chunks with the ``facts`` of their words.
+
+    Two kinds of rows: ``history, word, known, n`` for each pair of the training texts, and ``chunk, group,
+    answer`` with the counts, packed, of the pairs that a chunk has in a group.
     """
-    spark = pairs.sparkSession
-    pairs.groupBy("history", "word").agg(F.sum("training").alias("n")).write.parquet(f"{path}/counts")
-    counts = spark.read.parquet(f"{path}/counts")
-    words = counts.where("n > 0").groupBy("word").agg(F.sum("n").alias("known"))
-    words.write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
-    total, distinct = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count("*")).first()
-    # one occurrence is set aside at either level, so that something is always left for unseen words
-    words.withColumn("p", discounted(F.col("known"), discounts(words, "known")) / (total + 1)).write.parquet(f"{path}/order=1")
-    single = spark.read.parquet(f"{path}/order=1")
-    unknown = 1 - (single.agg(F.sum("p")).first()[0] or 0.0)
-    seen = counts.join(single, "word", "left").select(
-        "history", "word", "n", F.coalesce("known", F.lit(0)).alias("known"), F.coalesce("p", F.lit(unknown)).alias("p"),
-        discounted(F.col("n"), discounts(counts, "n")).alias("kept"))
-    back_off = seen.where("n > 0").groupBy("history").agg(
-        (F.sum("n") + 1).alias("times"),
-        ((1 - F.sum("kept") / (F.sum("n") + 1)) / F.greatest(1 - F.sum("p"), F.lit(unknown))).alias("weight"))
-    p = F.when(F.col("n") > 0, F.col("kept") / F.col("times")).otherwise(F.coalesce("weight", F.lit(1.0)) * F.col("p"))
-    seen.join(back_off, "history", "left").select("history", "word", "known", F.log10(p).alias("log_p")).write.parquet(f"{path}/order=2")
-    return total, distinct
-
-
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            words = row["words"].values.to_numpy().view(np.uint64)
+            known = spread(row["facts"], "known", len(words), 0)
+            pairs = pairs_of(row, words, known, groups)
+            edges = np.flatnonzero(np.diff(pairs.group, prepend=-1, append=-1))
+            for start, end in zip(edges, edges[1:]):
+                # the words of a group are listed once, the pairs refer to them
+                used, word = np.unique(pairs.word[start:end], return_inverse=True)
+                columns = [pack(words[pairs.history[start:end]], np.uint64), pack(words[used], np.uint64), pack(known[used], np.int64),
+                           pack(word, np.uint32), pack(pairs.count[start:end], np.uint32)]
+                yield pa.RecordBatch.from_arrays([pa.array([int(pairs.group[start])]), pa.array([row["chunk"].as_py()]), *(pa.array([c]) for c in columns)],
+                                                 ["group", "chunk", "history", "words", "known", "word", "n"])
+
+    def answer(rows: pa.Table) -> pa.Table:
+        asked = rows.to_pylist()
+        word = [unpack(r["word"], np.uint32) for r in asked]
+        history, n = (np.concatenate([unpack(r[c], k) for r in asked]) for c, k in (("history", np.uint64), ("n", np.uint32)))
+        words, known = (np.concatenate([unpack(r[c], k)[w] for r, w in zip(asked, word)]) for c, k in (("words", np.uint64), ("known", np.int64)))
+        _, first, of = np.unique(mix(history) + words, return_index=True, return_inverse=True)
+        total = np.bincount(of, n)
+        answers = [pack(part, np.uint32) for part in np.split(total[of], np.cumsum([len(w) for w in word])[:-1])]
+        seen = np.flatnonzero(total)
+        seen = seen[np.argsort(history[first[seen]], kind="stable")]
+        first = first[seen]
+        found = pa.table({"history": history[first].view(np.int64), "word": words[first].view(np.int64), "known": known[first], "n": total[seen].astype(np.int64)})
+        sent = pa.table({"chunk": rows.column("chunk"), "group": rows.column("group"), "answer": pa.array(answers, pa.binary())})
+        kinds = {"history": pa.int64(), "word": pa.int64(), "known": pa.int64(), "n": pa.int64(), "chunk": pa.int64(), "group": pa.int64(), "answer": pa.binary()}
+        return pa.concat_tables([found, sent], promote_options="default").select(list(kinds)).cast(pa.schema(kinds))
+
+    return (texts.mapInArrow(ask, "group bigint, chunk bigint, history binary, words binary, known binary, word binary, n binary")
+            .groupBy("group").applyInArrow(answer, "history bigint, word bigint, known bigint, n bigint, chunk bigint, group bigint, answer binary"))
+
+
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", path: str | None = None) -> DataFrame:
     """Log10 probability of every text under a model of the texts that are not held out.
 
     Gives ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row; the
     base score is that of single words with one added to each count.  A null or empty text is an
     end mark alone.  Without training texts every word is equally unknown.
+
+    The model is written below ``path``, by default a new folder: ``words`` with the probability ``p`` of
+    each word, ``pairs`` with the count ``n`` of each pair (rows that have a ``history``), and
+    ``histories`` with the back-off ``weight`` of each history.
     """
-    path = run_folder(docs.sparkSession, "language_model")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), held_out.alias("held_out"),
-                        token_pairs(F.col(text_col)).alias("pairs"))
-    tokens = texts.select("row", "doc_id", "held_out", F.inline("pairs"))
-    total, distinct = train(tokens.select("history", "word", (~F.col("held_out")).cast("bigint").alias("training")), path)
-    model = docs.sparkSession.read.parquet(f"{path}/order=2")
-    base = F.log10((F.col("known") + 1) / F.lit(float(total + distinct + 1)))
-    return tokens.join(model, ["history", "word"]).groupBy("row", "doc_id", "held_out").agg(
-        F.count("*").alias("n_tokens"), F.count_if(F.col("known") > 0).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        F.sum(base).alias("base_score"), F.sum("log_p").alias("score")).drop("row")
+    spark = docs.sparkSession
+    path = path or run_folder(spark, "language_model")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    texts = stored(chunk_texts(docs.select(
+        F.col(id_col).alias("doc_id"), held_out.alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))), "texts")
+    every = texts.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
+    counts = every.groupBy("word").agg(F.sum("n").alias("known")).where("known > 0")
+    counts = stored(counts, "counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count("*")).first()
+    of_word = discounts(counts, "known")
+
+    def p(known: Column) -> Column:  # one occurrence is set aside, so that something is always left for unseen words
+        return discounted(known, of_word) / (total + 1)
+
+    words = stored(counts.withColumn("p", p(F.col("known"))), "words")
+    unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
+
+    tokens = texts.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
+    groups = tokens // GROUP_TOKENS + 1
+    pairs = stored(count_pairs(texts.select("chunk", "words", "tokens", "lengths", "held_out")
+                               .join(facts_of_words(texts, words.select("word", "known")), "chunk", "left"), groups), "pairs")
+    seen = pairs.where("history is not null")
+    of_pair = discounts(seen, "n")
+    histories = seen.groupBy("history").agg(F.sum("n").alias("n"), F.sum(discounted(F.col("n"), of_pair)).alias("kept"), F.sum(p(F.col("known"))).alias("p"))
+    histories = stored(histories.select(
+        F.col("history").alias("word"), (F.col("n") + 1).alias("times"),
+        ((1 - F.col("kept") / (F.col("n") + 1)) / F.greatest(1 - F.col("p"), F.lit(unknown))).alias("weight")), "histories")
+
+    def discount(n: np.ndarray, factors: list[float]) -> np.ndarray:
+        return n * np.array([0.0, *factors, 1.0])[np.minimum(n, DISCOUNTED + 1).astype(np.int64)]
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            words = row["words"].values.to_numpy().view(np.uint64)
+            known, times, weight = (spread(row["facts"], name, len(words), other) for name, other in (("known", 0), ("times", 1), ("weight", 1.0)))
+            own = pairs_of(row, words, known, groups)
+            n = np.concatenate([unpack(a["answer"], np.uint32) for a in sorted(row["answers"].as_py(), key=lambda a: a["group"])])
+            single = np.where(known > 0, discount(known, of_word) / (total + 1), unknown)
+            log_p = np.log10(np.where(n > 0, discount(n, of_pair) / times[own.history], weight[own.history] * single[own.word]))
+            lengths = row["lengths"].values.to_numpy()
+            starts, word = np.cumsum(lengths) - lengths, own.word[own.of_token]
+            base = np.log10((known + 1) / (total + distinct + 1))
+            sums = [np.add.reduceat(values, starts) for values in ((known[word] > 0).astype(np.int64), base[word], log_p[own.of_token])]
+            yield pa.RecordBatch.from_arrays(
+                [row["doc_ids"].values, row["held_out"].values, pa.array(lengths), pa.array(sums[0]), pa.array(np.full(len(lengths), total, np.int64)),
+                 pa.array(sums[1]), pa.array(sums[2])],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    answers = pairs.where("chunk is not null").groupBy("chunk").agg(F.collect_list(F.struct("group", "answer")).alias("answers"))
+    known = words.select("word", "known").join(histories, "word", "full").select(
+        "word", F.coalesce("known", F.lit(0)).alias("known"), F.coalesce("times", F.lit(1)).alias("times"), F.coalesce("weight", F.lit(1.0)).alias("weight"))
+    kind = docs.select(id_col).schema[0].dataType.simpleString()
+    return (texts.drop("counts").join(answers, "chunk").join(facts_of_words(texts, known), "chunk", "left").mapInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

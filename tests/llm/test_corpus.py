@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -124,12 +126,44 @@ def test_next_text_follows_the_ids(spark):
     assert got == {i: f"t{(i + 1) % 500}" for i in range(500)}
 
 
-def test_backoff_probabilities_add_up(spark, scratch):
-    texts = spark.createDataFrame([(prose(i, 200),) for i in range(20)], "text string").select(F.inline(language_model.token_pairs(F.col("text"))))
-    language_model.train(texts.withColumn("training", F.lit(1)), f"{scratch}/model")
-    single = {r.word: r.p for r in spark.read.parquet(f"{scratch}/model/order=1").collect()}
-    pairs = spark.read.parquet(f"{scratch}/model/order=2").where("history = 0").collect()
-    assert 0 < sum(single.values()) < 1 and 0 < sum(10**r.log_p for r in pairs) < 1
+def test_backoff_scores_match_a_plain_model(spark, scratch, monkeypatch):
+    # small limits, so that histories are split and pairs lie in many groups
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 500)
+    monkeypatch.setattr(language_model, "SPLIT_TOKENS", 20)
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefghijklmnop", range(1, 17), k=draw.randint(0, 60))) for _ in range(120)] + [None, "", " Q  zz\t", "A a"]
+    docs = spark.createDataFrame([(i, t, i % 4 == 0, "x") for i, t in enumerate(texts)], "doc_id int, text string, words boolean, chunk string").repartition(3)
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("words"), path=f"{scratch}/model").collect()}
+
+    tokens = [[*(t or "").lower().split(), "</s>"] for t in texts]
+    pairs = [list(zip(["<s>", *t], t)) for t in tokens]
+    n1 = Counter(w for i, t in enumerate(tokens) if i % 4 for w in t)
+    n2 = Counter(p for i, t in enumerate(pairs) if i % 4 for p in t)
+
+    def kept(counts):
+        of = language_model.discounts(spark.createDataFrame([(n,) for n in counts.values()], "n int"), "n")
+        return {k: n * (of[n - 1] if n <= len(of) else 1) for k, n in counts.items()}
+
+    d1, d2, total = kept(n1), kept(n2), sum(n1.values())
+    p1 = {w: d / (total + 1) for w, d in d1.items()}
+    unknown = 1 - sum(p1.values())
+
+    def p(history, word):
+        times = sum(n for (h, _), n in n2.items() if h == history) + 1
+        if (history, word) in n2:
+            return d2[history, word] / times
+        after = [w for h, w in n2 if h == history]
+        left = 1 - sum(d2[history, w] for w in after) / times
+        return left / max(1 - sum(p1[w] for w in after), unknown) * p1.get(word, unknown) if after else p1.get(word, unknown)
+
+    assert sum(p("a", w) for w in n1) + p("a", "never seen") == pytest.approx(1)
+    assert len(got) == len(texts)
+    for i, row in got.items():
+        assert row.score == pytest.approx(sum(math.log10(p(*pair)) for pair in pairs[i]))
+        assert row.base_score == pytest.approx(sum(math.log10((n1[w] + 1) / (total + len(n1) + 1)) for w in tokens[i]))
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (i % 4 == 0, len(tokens[i]), sum(w in n1 for w in tokens[i]), total)
+    assert language_model.score_texts(docs.limit(0), F.col("words")).count() == 0
+    assert language_model.score_texts(docs, F.lit(True)).agg(F.sum("n_known")).first()[0] == 0
 
 
 def test_page_text_leaves_out_all_but_the_article():
