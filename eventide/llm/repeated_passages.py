@@ -92,11 +92,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     path = run_folder(spark, "repeated_passages")
     identifier = docs.schema[id_col].dataType.simpleString()
     (docs.where(F.col(text_col).isNotNull()).select(key, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-     .mapInArrow(hash_spans, f"document bigint, id {identifier}, spans array<bigint>").write.parquet(path))
-    spans = spark.read.parquet(path).select("document", "id", F.posexplode("spans").alias("start", "span"))
+     .mapInArrow(hash_spans, f"document bigint, id {identifier}, spans array<bigint>").write.parquet(f"{path}/spans"))
+    spans = spark.read.parquet(f"{path}/spans").select("document", "id", F.posexplode("spans").alias("start", "span"))
     place = F.struct("id", "document", "start")
     repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = spans.join(repeated.select("span", "first"), "span").where(~place.eqNullSafe(F.col("first")))
+    # stored, so that the join reads both sides afresh and Spark can split a span that very many documents hold
+    repeated.select("span", "first").write.parquet(f"{path}/repeated")
+    later = spans.join(spark.read.parquet(f"{path}/repeated"), "span").where(~place.eqNullSafe(F.col("first")))
     starts = later.groupBy("document").agg(F.collect_set("start").alias("starts"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
