@@ -31,7 +31,7 @@ DISCOUNTED = 5
 #: Stand for the start of a text, as a history, and its end, as a word; they sort first among the words of a chunk.
 START, END = 0, 1
 #: Bytes of text in a chunk; tokens whose pairs are counted in one group; tokens after which a history is split.
-CHUNK_BYTES, GROUP_TOKENS, SPLIT_TOKENS = 16 << 20, 2_000_000, 200_000
+CHUNK_BYTES, GROUP_TOKENS, SPLIT_TOKENS = 8 << 20, 1_500_000, 150_000
 
 
 def pack(values: np.ndarray) -> bytes:
