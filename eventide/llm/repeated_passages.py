@@ -1,9 +1,10 @@
-"""Removal of passages that repeat across documents, by sliding spans of sentences.
+"""Removal of passages that repeat across documents, by sliding spans of sentences and of words.
 
 A span starts at every sentence and takes in as many of the following ones as it needs to hold
-``SPAN_WORDS`` words.  Spans are hashed and joined over the whole corpus.  Where one occurs more
-than once, only its first occurrence (smallest document id, then position) stays; the sentences
-that any other occurrence covers are cut out of their documents.
+``SPAN_WORDS`` words.  Where sentences are too long for that, spans of ``RUN_WORDS`` words are
+taken, dense enough that any ``PASSAGE_WORDS`` words in a row hold a whole span.  Spans are hashed
+and joined over the whole corpus.  Where one occurs more than once, only its first occurrence
+(smallest document id, then position) stays; the words that any other occurrence covers are cut.
 """
 
 from __future__ import annotations
@@ -11,65 +12,99 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
+from eventide.llm.shingles import POWER_BASE, mix, word_hashes
 from eventide.llm.tables import chunks, table
 from eventide.session import run_folder
 
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|\Z)")
-WORD = re.compile(r"\s*\S+\s*")
-#: Long sentences come in parts: one word in so many, chosen by its hash, ends a part wherever it stands.
-PART_WORDS = 16
-#: Two or three common sentences hold this many words; any repeated passage of over 50 words has such spans.
+#: White space after the end of a sentence; a full stop inside a word or number ends none.
+SENTENCE_GAP = re.compile(r"""\s(?:(?<=[.!?]\s)|(?<=[.!?]["')\]”’»]\s))""")
+WORD = re.compile(r"\S+")
+#: Two or three common sentences hold this many words.
 SPAN_WORDS = 20
+#: Any repeated passage of this many words is found, however it is punctuated and whatever surrounds it.
+PASSAGE_WORDS = 51
+#: Of so many words in a row, the one with the smallest hash starts a run.
+ANCHOR_WORDS = 4
+RUN_WORDS = PASSAGE_WORDS - ANCHOR_WORDS + 1
+INVERSE_BASE = np.uint64(pow(int(POWER_BASE), -1, 1 << 64))
 
 
-def sentences_of(text: str) -> Iterator[str]:
-    """The sentences of a text, which join to the text again; long ones come in parts.
+def sentences_of(text: str) -> list[str]:
+    """The sentences of a text, which join to the text again."""
+    ends = [m.end() for m in SENTENCE_GAP.finditer(text)]
+    return [text[start:end] for start, end in zip([0, *ends], [*ends, len(text)])]
 
-    Where a part ends depends on its last word alone, so a passage is cut alike in any surroundings.
+
+def word_counts(parts: list[str]) -> np.ndarray:
+    """Number of words up to the end of each part that has any."""
+    return np.cumsum([n for n in (len(part.split()) for part in parts) if n], dtype=np.int64)
+
+
+def sentence_spans(text: str, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each span of sentences, which starts after a sentence or a line break."""
+    starts = np.unique(np.concatenate([[0], ends[:-1], word_counts(text.split("\n"))[:-1]]))
+    last = np.searchsorted(ends, starts + SPAN_WORDS)
+    whole = last < len(ends)
+    return starts[whole], ends[last[whole]]
+
+
+def run_starts(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of words start, and the starts of all passages that hold none of the given spans.
+
+    A span counts only with words of the passage on both sides, which show in any surroundings
+    where its sentences begin and end.
     """
-    for sentence in SENTENCE.findall(text):
-        words, start = WORD.findall(sentence), 0
-        for i, word in enumerate(words[:-1], 1):
-            if xxh3_64_intdigest(word.strip().lower()) % PART_WORDS == 0:
-                yield "".join(words[start:i])
-                start = i
-        if sentence:
-            yield "".join(words[start:]) or sentence
+    passages = np.arange(len(words) - PASSAGE_WORDS + 1)
+    nearest = np.append(np.minimum.accumulate(stops[::-1])[::-1], len(words) + PASSAGE_WORDS)
+    passages = passages[nearest[np.searchsorted(starts, passages, "right")] >= passages + PASSAGE_WORDS]
+    near = np.lib.stride_tricks.sliding_window_view(words, ANCHOR_WORDS)[passages]
+    return np.unique(passages + near.argmin(1)), passages
 
 
-def spans_of(text: str) -> tuple[list[str], list[tuple[int, int]]]:
-    """The sentences of a text, which join to the text again, and per span its hash and end.
+def spans_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Per span of a text its hash, and its first word and end.
 
-    Span ``i`` starts at sentence ``i``.  Case and white space make no difference to the hash.
+    Case and white space make no difference to the hash.
     """
-    sentences = list(sentences_of(text))
-    digests, counts = [], []
-    for sentence in sentences:
-        words = sentence.lower().split()
-        counts.append(len(words))
-        digests.append(xxh3_64_digest(" ".join(words)) if words else b"")
-    spans, end, held = [], 0, 0
-    for start, count in enumerate(counts):
-        while held < SPAN_WORDS and end < len(counts):
-            held += counts[end]
-            end += 1
-        if held < SPAN_WORDS:
-            break
-        spans.append((xxh3_64_intdigest(b"".join(digests[start:end])) - (1 << 63), end))
-        held -= count
-    return sentences, spans
-
-
-def cut(text: str, starts: list[int]) -> tuple[str, int]:
-    """The text without the sentences that the spans starting at ``starts`` cover, and their number."""
-    sentences, spans = spans_of(text)
-    covered = {i for start in starts for i in range(start, spans[start][1])}
-    return "".join(s for i, s in enumerate(sentences) if i not in covered), len(covered)
+    words = word_hashes([" ".join(text.lower().split())])[0]
+    if len(words) < SPAN_WORDS:
+        return np.empty(0, np.int64), np.empty((0, 2), np.int64)
+    ends = word_counts(sentences_of(text))
+    starts, stops = sentence_spans(text, ends)
+    spans = [starts << 32 | stops]
+    if len(starts):  # up to the end of the text, however short its last sentence is
+        spans.append(starts[-1:] << 32 | len(words))
+    if len(words) >= PASSAGE_WORDS:
+        known = ends[np.searchsorted(ends, starts)] == starts
+        runs, passages = run_starts(words, starts[known], stops[known])
+        edges = passages[(passages == 0) | (passages == len(words) - PASSAGE_WORDS)]
+        spans += [runs << 32 | runs + RUN_WORDS, edges << 32 | edges + PASSAGE_WORDS]
+    packed = np.unique(np.concatenate(spans))
+    first, end = packed >> 32, packed & 0xFFFFFFFF
+    powers = np.cumprod(np.full(len(words), POWER_BASE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
+    shifts = np.cumprod(np.full(len(words), INVERSE_BASE))
+    return mix((sums[end] - sums[first]) * shifts[first]).view(np.int64), np.stack([first, end], 1)
+
+
+def cut(text: str, repeated: list[int]) -> tuple[str, int]:
+    """The text without the words that the spans of the given numbers cover, and how many sentences lost any."""
+    places = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    places[0] = 0
+    covered = np.zeros(len(places) + 1, np.int64)
+    for start, end in spans_of(text)[1][repeated]:
+        covered[start] += 1
+        covered[end] -= 1
+    gone = np.cumsum(covered)[:len(places) - 1] > 0
+    edges = np.flatnonzero(np.diff(gone, prepend=True, append=True))
+    kept = "".join(text[places[start]:places[end]] for start, end in zip(edges[::2], edges[1::2]))
+    sentences = np.searchsorted(word_counts(sentences_of(text)), np.flatnonzero(gone), "right")
+    return kept, len(np.unique(sentences))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def hash_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            spans = [[h for h, _ in spans_of(t)[1]] for t in batch.column("text").to_pylist()]
+            spans = [spans_of(t)[0] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("document"), batch.column("id"), pa.array(spans, pa.list_(pa.int64()))],
                                              ["document", "id", "spans"])
 

@@ -86,6 +86,16 @@ def test_repeated_passages_go_but_their_first_occurrence_stays(docs):
     assert "".join(repeated_passages.sentences_of("a. b\n\n c")) == "a. b\n\n c"
 
 
+def test_long_passages_are_found_without_punctuation_and_in_any_surroundings(spark):
+    def plain(seed, words):
+        return prose(seed, words).replace(".", "")
+
+    passages = [plain(1000 + i, 51) for i in range(40)]
+    rows = [(2 * i + k, f"{plain(2000 + 2 * i + k, 30 + 7 * k)} {p} {plain(3000 + 2 * i + k, 40)}") for i, p in enumerate(passages) for k in (0, 1)]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert all(got[2 * i] == rows[2 * i][1] and p not in got[2 * i + 1] for i, p in enumerate(passages))
+
+
 def test_decontamination_finds_windows_and_short_items(spark):
     docs = spark.createDataFrame([(1, "say Hello, world one"), (2, None), (3, "w1 w2 " + " ".join(f"w{i}" for i in range(1, 12))), (4, "q")], "doc_id int, text string")
     items = spark.createDataFrame([(1, "hello world"), (3, ""), (None, "x y"), (4, " ".join(f"w{i}" for i in range(12)))], "item_id int, text string")
