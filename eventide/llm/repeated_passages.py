@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, by sliding spans of sentences and of words.
 
-A span starts at every sentence and takes in as many of the following ones as it needs to hold
-``SPAN_WORDS`` words.  Where sentences are too long for that, spans of ``RUN_WORDS`` words are
+A span starts at every sentence and takes in as many of the following ones as it needs to hold two
+sentences and ``SPAN_WORDS`` words: a single stock sentence is no passage.  Where sentences are too long for that, spans of ``RUN_WORDS`` words are
 taken, dense enough that any ``PASSAGE_WORDS`` words in a row hold a whole span.  Spans are hashed
 and joined over the whole corpus.  Where one occurs more than once, only its first occurrence
 (smallest document id, then position) stays; the words that any other occurrence covers are cut.
@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.shingles import POWER_BASE, mix, word_hashes
@@ -26,6 +26,8 @@ SENTENCE_GAP = re.compile(r"""\s(?:(?<=[.!?]\s)|(?<=[.!?]["')\]”’»]\s))""")
 WORD = re.compile(r"\S+")
 #: Two or three common sentences hold this many words.
 SPAN_WORDS = 20
+#: What is shorter, such as an abbreviation with its full stop, does not count as one of the two sentences.
+SENTENCE_WORDS = 4
 #: Any repeated passage of this many words is found, however it is punctuated and whatever surrounds it.
 PASSAGE_WORDS = 51
 #: Of so many words in a row, the one with the smallest hash starts a run.
@@ -48,7 +50,9 @@ def word_counts(parts: list[str]) -> np.ndarray:
 def sentence_spans(text: str, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word and end of each span of sentences, which starts after a sentence or a line break."""
     starts = np.unique(np.concatenate([[0], ends[:-1], word_counts(text.split("\n"))[:-1]]))
-    last = np.searchsorted(ends, starts + SPAN_WORDS)
+    counted = np.cumsum(np.diff(ends, prepend=0) >= SENTENCE_WORDS)
+    before = np.append(0, counted)[np.searchsorted(ends, starts, "right")]
+    last = np.maximum(np.searchsorted(ends, starts + SPAN_WORDS), np.searchsorted(counted, before + 2))
     whole = last < len(ends)
     return starts[whole], ends[last[whole]]
 
@@ -130,9 +134,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
      .mapInArrow(hash_spans, f"document bigint, id {identifier}, spans array<bigint>").write.parquet(path))
     spans = spark.read.parquet(path).select("document", "id", F.posexplode("spans").alias("start", "span"))
     place = F.struct("id", "document", "start")
-    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = spans.join(repeated.select("span", "first"), "span").where(~place.eqNullSafe(F.col("first")))
-    starts = later.groupBy("document").agg(F.collect_set("start").alias("starts"))
+    # most spans occur once: only their hashes are moved to find that out, and places are compared for the rest
+    repeated = spans.groupBy("span").count().where("count > 1").select("span")
+    first = F.min(place).over(Window.partitionBy("span"))
+    later = spans.join(repeated, "span").withColumn("first", first).where(~place.eqNullSafe(F.col("first")))
+    # dealt by document first: single numbers take less room on the way than sets of them
+    starts = later.select("document", "start").repartition("document").groupBy("document").agg(F.collect_set("start").alias("starts"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):

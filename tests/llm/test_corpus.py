@@ -96,6 +96,16 @@ def test_long_passages_are_found_without_punctuation_and_in_any_surroundings(spa
     assert all(got[2 * i] == rows[2 * i][1] and p not in got[2 * i + 1] for i, p in enumerate(passages))
 
 
+def test_a_single_repeated_sentence_is_no_passage(spark):
+    def sentence(seed, words):
+        return prose(seed, words).replace(".", "") + "."
+
+    stock, long, pair = "Dr. " + sentence(1, 30), sentence(2, 45), sentence(3, 14) + " " + sentence(4, 14)
+    rows = [(i, " ".join([sentence(10 + i, 9), stock, sentence(20 + i, 9), long, sentence(30 + i, 9), pair, sentence(40 + i, 9)])) for i in (1, 2)]
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[2].text == rows[1][1].replace(pair + " ", "") and got[2].removed_sentences == 2
+
+
 def test_decontamination_finds_windows_and_short_items(spark):
     docs = spark.createDataFrame([(1, "say Hello, world one"), (2, None), (3, "w1 w2 " + " ".join(f"w{i}" for i in range(1, 12))), (4, "q")], "doc_id int, text string")
     items = spark.createDataFrame([(1, "hello world"), (3, ""), (None, "x y"), (4, " ".join(f"w{i}" for i in range(12)))], "item_id int, text string")
