@@ -16,6 +16,8 @@ from eventide.session import run_folder
 
 #: Documents of which one language holds a smaller share of the words are rejected.
 LANGUAGE_SHARE = 0.3
+#: Documents that share this percentage of their shingles are near copies.
+NEAR_COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies; of rows that repeat an id and a text, one stays too."""
-    groups = near_duplicates.near_duplicates(docs)
+    groups = near_duplicates.near_duplicates(docs, NEAR_COPY_PERCENT)
     return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +26,33 @@ from eventide.llm.shingles import mix, shingle_hashes
 from eventide.llm.tables import chunks, id_and_text, table
 from eventide.session import run_folder
 
+#: Words in a shingle.
 WIDTH = 5
-#: Words in a shingle; bands and rows find a pair of similarity 0.85 with a chance of 1 - 2e-6.
-BANDS, ROWS = 28, 6
+#: Signature positions in a band, and the chance that a pair just similar enough shares no band.
+ROWS, UNSEEN = 6, 2e-6
+#: Signature positions that are compared before the full sets are.
+POSITIONS = 168
 #: Signature positions compared at a time, and the chance of losing a similar pair that ends a comparison.
 BATCH, MISS = 24, 1e-6
 #: Documents, and shingles, that one block of a large group holds at most (on average).
 BLOCK_DOCS, BLOCK_SHINGLES = 2000, 2_000_000
 
 
-@lru_cache(maxsize=1)
-def _multipliers() -> np.ndarray:
-    return mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+def bands_for(percent: int) -> int:
+    """Bands that a pair of this similarity needs to share one almost surely."""
+    return ceil(log(UNSEEN) / log(1 - (min(percent, 99) / 100) ** ROWS))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _multipliers(positions: int) -> np.ndarray:
+    return mix(np.arange(1, positions + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def signature(shingles: np.ndarray, positions: int = POSITIONS) -> np.ndarray:
     """Smallest value of the set under each hash function."""
-    found = np.full(BANDS * ROWS, 2**32 - 1, np.uint64)
+    found = np.full(positions, 2**32 - 1, np.uint64)
     for start in range(0, len(shingles), 256):
-        part = shingles[start:start + 256, None] * _multipliers() >> np.uint64(32)
+        part = shingles[start:start + 256, None] * _multipliers(positions) >> np.uint64(32)
         np.minimum(found, part.min(0), out=found)
     return found.astype(np.uint32)
 
@@ -61,7 +69,7 @@ def least_matches(percent: int) -> list[int]:
     k positions is that of at most m successes in k + 1 draws of chance t.
     """
     t, needed = percent / 100, []
-    for k in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for k in range(BATCH, POSITIONS + 1, BATCH):
         tail, m = 0.0, -1
         while tail < MISS:
             m += 1
@@ -111,14 +119,16 @@ def link(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None)
     return links
 
 
-def sketch_texts(docs: DataFrame) -> DataFrame:
+def sketch_texts(docs: DataFrame, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, buckets`` of each text; a text without words has no key or buckets."""
+    bands = bands_for(percent)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = _multipliers()[:ROWS]
+        factors = _multipliers(bands * ROWS)[:ROWS]
         for batch in chunks(batches, 1 << 20):
             sets = shingle_hashes(batch.column("text").to_pylist(), WIDTH)
-            signatures = np.array([signature(s) for s in sets]).astype(np.uint64).reshape(len(sets), BANDS, ROWS)
-            buckets = mix(mix((signatures * factors).sum(2)) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            signatures = np.array([signature(s, bands * ROWS) for s in sets]).astype(np.uint64).reshape(len(sets), bands, ROWS)
+            buckets = mix(mix((signatures * factors).sum(2)) + np.arange(bands, dtype=np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_key(s) if len(s) else None for s in sets], pa.binary()),
@@ -164,7 +174,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     spark = docs.sparkSession
     source = id_and_text(docs, id_col, text_col).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     path = run_folder(spark, "near_duplicates")
-    sketch_texts(source).write.parquet(path)
+    sketch_texts(source, percent).write.parquet(path)
     sketches = spark.read.parquet(path)
     known = sketches.where("doc_id is not null and set_key is not null")
     sets = known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),

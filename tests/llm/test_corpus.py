@@ -55,6 +55,17 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_the_pipeline_drops_copies_that_share_four_fifths(spark):
+    import corpus_pipeline
+
+    # 200 shingles each, of which 180 are shared: 180 of 220 are 82 per cent
+    base = prose(1, 204).split()
+    copy = base[:184] + prose(2, 20).split()
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy)), (3, prose(3, 204))], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+    assert near_duplicates.bands_for(85) == 28 and (1 - 0.8**6) ** near_duplicates.bands_for(80) < 2e-6
+
+
 def test_linking_in_blocks_finds_the_same_groups():
     from eventide.llm.shingles import shingle_hashes
     import numpy as np
