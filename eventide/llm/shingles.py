@@ -17,9 +17,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all texts in a row, and where each text's words begin and end."""
-    encoded = [t.encode().lower() for t in texts]
+def word_hashes(texts: list[str], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts in a row, and where each text's words begin and end.
+
+    Without ``fold`` upper-case letters stay as they are.
+    """
+    encoded = [t.encode().lower() if fold else t.encode() for t in texts]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
     inside = np.empty(len(data) + 1, bool)
     inside[0], inside[1:] = False, (data != 32) & ((data < 9) | (data > 13))
