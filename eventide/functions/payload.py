@@ -14,6 +14,8 @@ how the landing jobs read it.  Spark's parser gives the field semantics the jobs
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -32,6 +34,9 @@ VIEW_ROOT = "itemview"
 PURCHASE_FIELDS = ("transactionid", "customerid", "itemid", "state", "totalsaleamount")
 VIEW_FIELDS = ("customerid", "itemid")
 
+#: Set behind a text in an array, this shows that the text before it was one whole value.
+END_MARK = "\u0003 end of text"
+
 
 def body_text(body: Column | str = "body") -> Column:
     """Message bytes as text (as they are; :func:`parse_payload` rejects invalid UTF-8)."""
@@ -46,7 +51,8 @@ def parse_payload(text: Column, schema: StructType | DataType | str) -> Column:
     """
     if not isinstance(schema, str):
         schema = schema.simpleString() if not isinstance(schema, StructType) else schema
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.concat(F.lit("["), text, F.lit(f",{json.dumps(END_MARK)}]"))
+    alone = F.get_json_object(followed, "$[1]") == END_MARK
     return F.from_json(F.when(F.is_valid_utf8(text) & alone, text), schema,
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 

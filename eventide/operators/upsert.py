@@ -1,92 +1,85 @@
-"""Keyed tables maintained by replay-safe micro-batch upserts on plain Parquet.
+"""Keyed tables kept up to date by one plain merge per micro-batch, on Parquet.
 
-Parquet has no ``MERGE``.  A :class:`KeyedTable` is therefore kept as
+Parquet has no ``MERGE``.  Each micro-batch therefore joins its changes with the table as the
+micro-batch before it left it, and writes the result as the table of its own batch id
+(``batch_id=N``).  A replayed micro-batch does the same again, so it changes nothing, and readers
+only ever see tables whose write has committed.  SQL views are pointed at each new table.
 
-* ``versions/v=<n>_batch=<b>/`` — immutable snapshots, each named for the last micro-batch it
-  holds.  A new snapshot is written next to the old ones and becomes current only once its job has
-  committed (the ``_SUCCESS`` marker), so readers never see a half-written table and nothing is
-  ever overwritten in place;
-* ``log/batch_id=<id>/`` — the change rows of each micro-batch.  A batch replayed after a failure
-  overwrites its own folder, so a replay changes nothing.
-
-The table's rows are the current snapshot merged, by the table's merge statement, with the batches
-that the snapshot lacks; persistent catalog views expose them to SQL and follow every new snapshot.
-:meth:`KeyedTable.compact` folds finished batches into a new snapshot, so reads stop growing with
-history.  Older snapshots and batches stay until their owner removes them.
+A merge writes the whole table.  Where tables are large and changes few, use a table format with
+``MERGE INTO`` and give it the same change rows.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.session import file_system
+from eventide.streaming.sinks import batch_table, newest_batch
+
+# Merge statements.  {base} is the table so far, {changes} what to merge into it.
 
-# Merge statements.  {base} is the current snapshot, {changes} the change log.
+_PURCHASE = "struct(customerid, itemid, transactiontime)"
+_PURCHASE_TYPE = "STRUCT<customerid: BIGINT, itemid: BIGINT, transactiontime: TIMESTAMP>"
+ARRIVALS = (f"STRUCT<lowest: INT, highest: INT, last: STRUCT<place: BIGINT, purchase: {_PURCHASE_TYPE}>, "
+            f"newest: STRUCT<time: TIMESTAMP, partition: INT, place: BIGINT, purchase: {_PURCHASE_TYPE}>>")
+LEDGER_SCHEMA = f"customerid BIGINT, itemid BIGINT, transactiontime TIMESTAMP, transactionid BIGINT, arrivals {ARRIVALS}"
 
-_PURCHASE = "named_struct('customerid', customerid, 'itemid', itemid, 'transactiontime', transactiontime)"
-_LEDGER_MERGE = """
+LEDGER_MERGE_SQL = f"""
 WITH latest AS (
-  SELECT transactionid, <last> AS v
-  FROM {changes} WHERE transactionid IS NOT NULL GROUP BY transactionid
+  SELECT transactionid, struct(
+           min(partition) AS lowest, max(partition) AS highest,
+           max(struct(sequenceNumber AS place, {_PURCHASE} AS purchase)) AS last,
+           max(struct(transactiontime AS time, partition, sequenceNumber AS place, {_PURCHASE} AS purchase)) AS newest) AS seen
+  FROM {{changes}} WHERE transactionid IS NOT NULL GROUP BY transactionid
+), joined AS (
+  SELECT coalesce(b.transactionid, l.transactionid) AS transactionid, {_PURCHASE.replace("(", "(b.").replace(", ", ", b.")} AS known,
+         CASE WHEN b.arrivals IS NULL THEN l.seen WHEN l.seen IS NULL THEN b.arrivals ELSE struct(
+           least(b.arrivals.lowest, l.seen.lowest) AS lowest, greatest(b.arrivals.highest, l.seen.highest) AS highest,
+           greatest(b.arrivals.last, l.seen.last) AS last, greatest(b.arrivals.newest, l.seen.newest) AS newest) END AS arrivals
+  FROM (SELECT * FROM {{base}} WHERE transactionid IS NOT NULL) b FULL JOIN latest l ON b.transactionid = l.transactionid
+), decided AS (
+  SELECT transactionid, arrivals, CASE WHEN arrivals IS NULL THEN known
+           WHEN arrivals.lowest = arrivals.highest THEN arrivals.last.purchase ELSE arrivals.newest.purchase END AS p
+  FROM joined
 )
-SELECT CASE WHEN l.transactionid IS NULL THEN b.customerid ELSE l.v.customerid END AS customerid,
-       CASE WHEN l.transactionid IS NULL THEN b.itemid ELSE l.v.itemid END AS itemid,
-       CASE WHEN l.transactionid IS NULL THEN b.transactiontime ELSE l.v.transactiontime END AS transactiontime,
-       b.transactionid
-FROM {base} b LEFT JOIN latest l ON b.transactionid = l.transactionid
+SELECT p.customerid, p.itemid, p.transactiontime, transactionid, arrivals FROM decided
 UNION ALL
-SELECT l.v.customerid, l.v.itemid, l.v.transactiontime, l.transactionid
-FROM latest l LEFT ANTI JOIN {base} b ON l.transactionid = b.transactionid
+SELECT * FROM {{base}} WHERE transactionid IS NULL
 UNION ALL
-SELECT customerid, itemid, transactiontime, transactionid FROM {changes} WHERE transactionid IS NULL
+SELECT customerid, itemid, transactiontime, transactionid, CAST(NULL AS {ARRIVALS}) FROM {{changes}} WHERE transactionid IS NULL
 """
-
-LEDGER_MERGE_SQL = _LEDGER_MERGE.replace("<last>", f"""
-    CASE WHEN min(partition) = max(partition) THEN max_by({_PURCHASE}, sequenceNumber)
-         ELSE max_by({_PURCHASE}, named_struct('t', transactiontime, 'p', partition, 's', sequenceNumber)) END""")
 """Purchases by transactionid: the last-arriving message of an id (highest sequence number;
 across partitions, latest time then highest partition) replaces every row with that id, or is
-inserted; rows without an id are inserted as they are."""
-
-NUMBERED_LEDGER_MERGE_SQL = _LEDGER_MERGE.replace(
-    "<last>", f"max_by({_PURCHASE}, named_struct('b', batch_id, 'r', row_no))")
-"""The same table from changes numbered within their batches: the last change of an id decides."""
+inserted; rows without an id are inserted as they are.  ``arrivals`` keeps what later merges need
+to decide the same way, wherever the stream is cut into micro-batches."""
 
 LAST_TIME_MERGE_SQL = """
-WITH latest AS (
-  SELECT customerid, max_by(last_transaction, batch_id) AS last_transaction
-  FROM {changes} WHERE customerid IS NOT NULL GROUP BY customerid
-)
-SELECT b.customerid,
-       CASE WHEN l.customerid IS NULL THEN b.last_transaction ELSE l.last_transaction END AS last_transaction
-FROM {base} b LEFT JOIN latest l ON b.customerid = l.customerid
+SELECT coalesce(b.customerid, c.customerid) AS customerid, coalesce(c.last_transaction, b.last_transaction) AS last_transaction
+FROM (SELECT * FROM {base} WHERE customerid IS NOT NULL) b
+FULL JOIN (SELECT * FROM {changes} WHERE customerid IS NOT NULL) c ON b.customerid = c.customerid
 UNION ALL
-SELECT l.customerid, l.last_transaction FROM latest l LEFT ANTI JOIN {base} b ON l.customerid = b.customerid
+SELECT customerid, last_transaction FROM {base} WHERE customerid IS NULL
 UNION ALL
 SELECT customerid, last_transaction FROM {changes} WHERE customerid IS NULL
 """
-"""Last purchase per customer, overwritten by each micro-batch's maximum even when that is older."""
+"""Last purchase per customer, overwritten by each micro-batch's latest even when that is older."""
 
 NEWEST_TIME_MERGE_SQL = """
 WITH latest AS (
   SELECT customerid, max(last_transaction) AS last_transaction FROM (
-    SELECT customerid, last_transaction FROM {base} WHERE customerid IS NOT NULL
-    UNION ALL
-    SELECT customerid, last_transaction FROM {changes} WHERE customerid IS NOT NULL)
-  GROUP BY customerid
+    SELECT customerid, last_transaction FROM {base} UNION ALL SELECT customerid, last_transaction FROM {changes})
+  WHERE customerid IS NOT NULL GROUP BY customerid
 )
-SELECT b.customerid,
-       CASE WHEN b.customerid IS NULL THEN b.last_transaction ELSE l.last_transaction END AS last_transaction
-FROM {base} b LEFT JOIN latest l ON b.customerid = l.customerid
+SELECT l.customerid, l.last_transaction
+FROM latest l LEFT JOIN (SELECT customerid FROM {base} WHERE customerid IS NOT NULL) b ON b.customerid = l.customerid
 UNION ALL
-SELECT l.customerid, l.last_transaction FROM latest l LEFT ANTI JOIN {base} b ON l.customerid = b.customerid
+SELECT customerid, last_transaction FROM {base} WHERE customerid IS NULL
 UNION ALL
 SELECT customerid, last_transaction FROM {changes} WHERE customerid IS NULL
 """
-"""Last purchase per customer that never moves backwards."""
+"""Last purchase per customer that never moves backwards; a customer's repeated rows all take it."""
 
 LAST_VIEW_MERGE_SQL = """
 SELECT customerid, max(last).t AS last_view_time, max(last).item AS last_item, sum(views) AS views
@@ -98,103 +91,35 @@ GROUP BY customerid
 """Last view per customer from per-batch partial results: the latest time (greatest item at
 that time) and the summed view count."""
 
-_VERSION = re.compile(r"^v=(\d+)_batch=(-?\d+)$")
-
-
-class KeyedTable:
-    """A keyed table under ``root`` with a merge statement (see the module docstring)."""
-
-    def __init__(self, spark: SparkSession, root: str, merge_sql: str, base_schema: str, change_schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.merge_sql = merge_sql
-        self.base_schema = base_schema
-        self.change_schema = change_schema
-
-    # -- layout
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    def _names(self, folder: str) -> list[str]:
-        fs, path = file_system(self.spark, f"{self.root}/{folder}")
-        return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
-
-    def snapshots(self) -> list[tuple[int, str]]:
-        """Last micro-batch held by, and path of, each committed snapshot, oldest first."""
-        found = []
-        for name in self._names("versions"):
-            path = f"{self.root}/versions/{name}"
-            fs, marker = file_system(self.spark, f"{path}/_SUCCESS")
-            if (m := _VERSION.match(name)) and fs.exists(marker):
-                found.append((int(m[1]), int(m[2]), path))
-        return [(held, path) for _, held, path in sorted(found)]
-
-    def current(self) -> tuple[int, str]:
-        """Last micro-batch held by, and path of, the current snapshot."""
-        found = self.snapshots()
-        if not found:
-            raise FileNotFoundError(f"keyed table {self.root} has no committed snapshot")
-        return found[-1]
-
-    # -- creation and writes
-    def create_if_absent(self, initial: DataFrame | None = None) -> "KeyedTable":
-        """Create the first snapshot (from ``initial`` or empty) and an empty change log."""
-        if not self._names("log"):
-            self.spark.createDataFrame([], self.change_schema).write.mode("overwrite").parquet(f"{self.log_path}/batch_id=-1")
-        if not self.snapshots():
-            self.publish(initial if initial is not None else self.spark.createDataFrame([], self.base_schema), -1)
-        return self
-
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch's change rows; a replay of the same batch replaces them."""
-        changes.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
-
-    def last_batch(self) -> int:
-        """The newest micro-batch in the change log; -1 if there is none."""
-        return max((int(name.split("=")[1]) for name in self._names("log") if name.startswith("batch_id=")), default=-1)
-
-    def publish(self, rows: DataFrame, held: int) -> str:
-        """Write ``rows``, which hold all micro-batches up to ``held``, as the next snapshot.
-
-        It becomes current when its job commits; registered views then follow it.
-        """
-        taken = [int(m[1]) for name in self._names("versions") if (m := _VERSION.match(name))]
-        path = f"{self.root}/versions/v={max(taken, default=-1) + 1}_batch={held}"
-        rows.write.mode("errorifexists").parquet(path)
-        for name in self._names("views"):
-            self._create_view(name)
-        return path
-
-    def merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return self.spark.sql(self.merge_sql, base=base, changes=changes)
-
-    def compact(self, batch_id: int) -> None:
-        """Fold the finished micro-batches up to ``batch_id`` into a new snapshot.
-
-        Reads give the same rows before and after; batches that the snapshot holds are not applied again.
-        """
-        held, path = self.current()
-        if batch_id > held:
-            changes = self.spark.read.parquet(self.log_path).where(F.col("batch_id").between(held + 1, batch_id))
-            self.publish(self.merged(self.spark.read.parquet(path), changes), batch_id)
-
-    # -- reads
-    def _sql(self) -> str:
-        held, path = self.current()
-        return self.merge_sql.format(base=f"parquet.`{path}`",
-                                     changes=f"(SELECT * FROM parquet.`{self.log_path}` WHERE batch_id > {held})")
-
-    def read(self) -> DataFrame:
-        """The table as of now: current snapshot merged with the logged batches that it lacks."""
-        return self.spark.sql(self._sql())
-
-    def _create_view(self, name: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._sql()}")
-
-    def register(self, database: str, name: str) -> None:
-        """Expose the table to SQL as ``database.name``; the name is kept with the table."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        self._create_view(f"{database}.{name}")
-        fs, path = file_system(self.spark, f"{self.root}/views/{database}.{name}")
-        fs.mkdirs(path)
+
+def create_table(rows: DataFrame, root: str) -> None:
+    """Write the table as it stands before any micro-batch, unless one is there."""
+    if newest_batch(rows.sparkSession, root) is None:
+        rows.write.mode("overwrite").parquet(batch_table(root, -1))
+
+
+def point_view(spark: SparkSession, view: str, path: str, columns: str = "*") -> None:
+    """Let the SQL view ``database.name`` show the table at ``path``; its database is created when absent."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.split('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
+
+
+def merge_into(spark: SparkSession, root: str, merge_sql: str, view: str, columns: str = "*",
+               keep: int = 5) -> Callable[[DataFrame, int], None]:
+    """What ``foreachBatch`` calls to merge a micro-batch's changes into the table at ``root``.
+
+    The newest ``keep`` tables that this run writes stay, so that readers of an earlier one can finish.
+    """
+    written: list[str] = []
+    point_view(spark, view, batch_table(root, newest_batch(spark, root)), columns)
+
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        session, target = changes.sparkSession, batch_table(root, batch_id)
+        base = session.read.parquet(batch_table(root, newest_batch(session, root, before=batch_id)))
+        session.sql(merge_sql, base=base, changes=changes).write.mode("overwrite").parquet(target)
+        point_view(session, view, target, columns)
+        written.append(target)
+        if len(written) > keep:
+            fs, old = file_system(session, written.pop(0))
+            fs.delete(old, True)
+    return merge

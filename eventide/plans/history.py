@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_date, wall_date
-from eventide.operators.upsert import LEDGER_MERGE_SQL
 from eventide.plans.inputs import Inputs
-from eventide.plans.upserts import UPSERT_PURCHASE_LEDGER_SQL, ledger_changes
+from eventide.plans.upserts import UPSERT_PURCHASE_LEDGER_SQL, ledger_changes, merge_purchases
 from eventide.session import run_folder
 
 
 def purchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The purchase ledger with all purchase messages merged in by transactionid."""
     inputs = Inputs(spark, tables_dir)
-    return spark.sql(LEDGER_MERGE_SQL, base=inputs.table("purchase_ledger"), changes=ledger_changes(inputs.purchases()))
+    return merge_purchases(inputs.table("purchase_ledger"), ledger_changes(inputs.purchases()))
 
 
 def buyer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ micro-batch is persisted once and merged into two targets, in order:
    unconditionally (``keep_newest=False``) or never moving a time backwards (``keep_newest=True``);
 2. the purchase ledger: every purchase by transactionid, the last-arriving message deciding.
 
-Both targets and their database are created when absent and registered as SQL views.  A
-micro-batch replayed after a failure rewrites its own change rows, so replays change nothing,
-and the checkpoint makes a restart resume without loss or repeats.
+Both targets and their database are created when absent and shown by SQL views.  A micro-batch
+replayed after a failure merges into the same earlier tables again, so replays change nothing, and
+the checkpoint makes a restart resume without loss or repeats.
 """
 
 from __future__ import annotations
@@ -23,28 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.payload import DECODED_PURCHASES_SQL, DECODED_VIEWS_SQL, decode_purchases, decode_views
 from eventide.operators.upsert import (
-    LAST_TIME_MERGE_SQL, LAST_VIEW_MERGE_SQL, LEDGER_MERGE_SQL, NEWEST_TIME_MERGE_SQL, NUMBERED_LEDGER_MERGE_SQL,
-    KeyedTable)
+    ARRIVALS, LAST_TIME_MERGE_SQL, LAST_VIEW_MERGE_SQL, LEDGER_MERGE_SQL, NEWEST_TIME_MERGE_SQL, create_table, merge_into,
+    point_view)
 from eventide.plans.inputs import Inputs
 from eventide.session import run_folder
 from eventide.sources.messages import table_stream
-from eventide.streaming.sinks import run_to_end
+from eventide.streaming.sinks import read_snapshot, run_to_end
 
 DATABASE = "retail"
-LEDGER_SCHEMA = "customerid BIGINT, itemid BIGINT, transactiontime TIMESTAMP, transactionid BIGINT"
-LEDGER_CHANGES = LEDGER_SCHEMA + ", partition INT, sequenceNumber BIGINT"
-LAST_SCHEMA = "customerid BIGINT, last_transaction TIMESTAMP"
-VIEW_SCHEMA = "customerid BIGINT, last_view_time TIMESTAMP, last_item BIGINT, views BIGINT"
-VIEW_CHANGES = "customerid BIGINT, last STRUCT<t: TIMESTAMP, item: BIGINT>, views BIGINT"
-
-
-def ledger_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, LEDGER_MERGE_SQL, LEDGER_SCHEMA, LEDGER_CHANGES)
-
-
-def last_purchase_table(spark: SparkSession, root: str, keep_newest: bool = False) -> KeyedTable:
-    return KeyedTable(spark, root, NEWEST_TIME_MERGE_SQL if keep_newest else LAST_TIME_MERGE_SQL,
-                      LAST_SCHEMA, LAST_SCHEMA)
+LEDGER_COLUMNS = ("customerid", "itemid", "transactiontime", "transactionid")
+LAST_VIEW_SCHEMA = "customerid BIGINT, last_view_time TIMESTAMP, last_item BIGINT, views BIGINT"
 
 
 def ledger_changes(purchases: DataFrame) -> DataFrame:
@@ -53,45 +41,48 @@ def ledger_changes(purchases: DataFrame) -> DataFrame:
                             "transactionid", "partition", "sequenceNumber")
 
 
+def merge_purchases(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """A ledger of purchases with changes merged in at once."""
+    base = ledger.select(*LEDGER_COLUMNS, F.lit(None).cast(ARRIVALS).alias("arrivals"))
+    return ledger.sparkSession.sql(LEDGER_MERGE_SQL, base=base, changes=changes).select(*LEDGER_COLUMNS)
+
+
 def batch_last_purchase(purchases: DataFrame) -> DataFrame:
     """The latest purchase time per customer within one batch (null customer one group)."""
     return purchases.groupBy("customerid").agg(F.max("enqueuedTime").alias("last_transaction"))
 
 
 def view_name(table: str, folder: str) -> str:
-    """A view name that belongs to the run in ``folder`` alone."""
-    return re.sub(r"\W", "_", f"{table}_{folder.rstrip('/').rsplit('/', 1)[-1]}")
+    """A view that belongs to the run in ``folder`` alone."""
+    return f"{DATABASE}." + re.sub(r"\W", "_", f"{table}_{folder.rstrip('/').rsplit('/', 1)[-1]}")
 
 
 def start_purchase_upserts(spark: SparkSession, tables_dir: str, folder: str, keep_newest: bool = False,
-                           database: str = DATABASE, views: tuple[str, str] | None = None, trigger: dict | None = None,
-                           source: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                           compact_every: int = 20) -> StreamingQuery:
-    """Start the two-target upsert stream; targets live in ``folder/ledger`` and ``folder/last``.
+                           views: tuple[str, str] | None = None, trigger: dict | None = None,
+                           source: DataFrame | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the two-target upsert stream; targets live in ``folder/last`` and ``folder/ledger``.
 
     ``source`` is any stream of hub messages; without it the purchase table is replayed.  ``views``
-    names the SQL views of the last-purchase table and the ledger, by default after the folder.
-    Each ``compact_every``-th micro-batch also folds the change logs into new snapshots.
+    are the SQL views (``database.name``) of the last-purchase table and the ledger, by default
+    named after the folder.
     """
     inputs = Inputs(spark, tables_dir)
-    ledger = ledger_table(spark, f"{folder}/ledger").create_if_absent(inputs.table("purchase_ledger"))
-    last = last_purchase_table(spark, f"{folder}/last", keep_newest).create_if_absent(inputs.table("buyer_last_seen"))
+    last, ledger = f"{folder}/last", f"{folder}/ledger"
+    create_table(inputs.table("buyer_last_seen"), last)
+    create_table(inputs.table("purchase_ledger").withColumn("arrivals", F.lit(None).cast(ARRIVALS)), ledger)
     last_view, ledger_view = views or (view_name("buyer_last_seen", folder), view_name("purchase_ledger", folder))
-    last.register(database, last_view)
-    ledger.register(database, ledger_view)
+    into_last = merge_into(spark, last, NEWEST_TIME_MERGE_SQL if keep_newest else LAST_TIME_MERGE_SQL, last_view)
+    into_ledger = merge_into(spark, ledger, LEDGER_MERGE_SQL, ledger_view, ", ".join(LEDGER_COLUMNS))
     stream = source if source is not None else table_stream(spark, inputs.path("purchase_messages"), max_files_per_trigger)
     purchases = decode_purchases(stream, inputs.purchase_schema, with_local=False)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            last.write_batch(batch_last_purchase(batch), batch_id)
-            ledger.write_batch(ledger_changes(batch), batch_id)
+            into_last(batch_last_purchase(batch), batch_id)
+            into_ledger(ledger_changes(batch), batch_id)
         finally:
             batch.unpersist()
-        if (batch_id + 1) % compact_every == 0:
-            last.compact(batch_id)
-            ledger.compact(batch_id)
 
     return (purchases.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).foreachBatch(merge).start())
@@ -99,60 +90,61 @@ def start_purchase_upserts(spark: SparkSession, tables_dir: str, folder: str, ke
 
 def _run_upserts(spark: SparkSession, tables_dir: str, keep_newest: bool) -> str:
     folder = run_folder(spark, "purchase_upserts")
-    run_to_end(start_purchase_upserts(spark, tables_dir, folder, keep_newest=keep_newest, compact_every=1))
+    run_to_end(start_purchase_upserts(spark, tables_dir, folder, keep_newest=keep_newest))
     return folder
 
 
 def upsert_purchase_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The purchase ledger after merging the whole purchase stream by transactionid."""
     folder = _run_upserts(spark, tables_dir, keep_newest=False)
-    return ledger_table(spark, f"{folder}/ledger").read()
+    return read_snapshot(spark, f"{folder}/ledger").select(*LEDGER_COLUMNS)
 
 
 def last_purchase_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last-purchase table after unconditional per-micro-batch overwrites."""
-    folder = _run_upserts(spark, tables_dir, keep_newest=False)
-    return last_purchase_table(spark, f"{folder}/last").read()
+    return read_snapshot(spark, f"{_run_upserts(spark, tables_dir, keep_newest=False)}/last")
 
 
 def last_purchase_upsert_newest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last-purchase table merged so that no customer's time moves backwards."""
-    folder = _run_upserts(spark, tables_dir, keep_newest=True)
-    return last_purchase_table(spark, f"{folder}/last", keep_newest=True).read()
+    return read_snapshot(spark, f"{_run_upserts(spark, tables_dir, keep_newest=True)}/last")
 
 
-def backfill_purchase_ledger(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the whole purchase table into the ledger in one batch run, as a new snapshot.
+def backfill_purchase_ledger(spark: SparkSession, tables_dir: str, view: str | None = None) -> DataFrame:
+    """Merge the whole purchase table into the ledger in one batch run, as a new version.
 
-    ``target`` is the keyed table's folder; without it a fresh one is created from the given
-    ``purchase_ledger``.  The messages are merged over the table's first snapshot, from before any
-    stream, so they must include all that a stream has merged since; pause that stream meanwhile.
-    The new snapshot becomes current only when its write commits, and rerunning on the same inputs
-    gives the same table.
+    The given ``purchase_ledger`` is only read.  The SQL view ``view`` (``database.name``) is pointed
+    at the new version once its write has committed, so a failed run leaves readers with the old one,
+    and rerunning on the same inputs gives the same table.
     """
     inputs = Inputs(spark, tables_dir)
-    root = target or f"{run_folder(spark, 'backfill_purchase_ledger')}/ledger"
-    table = ledger_table(spark, root).create_if_absent(inputs.table("purchase_ledger"))
-    first = spark.read.parquet(table.snapshots()[0][1])
-    return spark.read.parquet(table.publish(table.merged(first, ledger_changes(inputs.purchases())), table.last_batch()))
+    folder = run_folder(spark, "backfill_purchase_ledger")
+    path = f"{folder}/purchase_ledger.parquet"
+    merge_purchases(inputs.table("purchase_ledger"), ledger_changes(inputs.purchases())).write.parquet(path)
+    point_view(spark, view or view_name("purchase_ledger", folder), path)
+    return spark.read.parquet(path)
 
 
-def compact_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compact_keyed_table(spark: SparkSession, tables_dir: str, view: str | None = None) -> DataFrame:
     """Fold the finished batches of a change log into a new snapshot of the purchase ledger.
 
     ``ledger_batch_log`` says which batches finished and which of them the old snapshot already
     holds.  The new snapshot is written beside a new batch log in which it holds them all, so a
-    later run applies only newer batches; it counts once its write has committed.
+    later run applies only newer batches.  The SQL view ``view`` (``database.name``) then moves
+    from the old snapshot to the new one.
     """
     inputs = Inputs(spark, tables_dir)
     folder = run_folder(spark, "compact_keyed_table")
     batches = inputs.table("ledger_batch_log")
     pending = batches.groupBy("batch_id").agg(F.bool_or("in_snapshot").alias("held")).where("not held")
-    changes = (inputs.table("ledger_change_log").join(pending, "batch_id", "left_semi")
-               .dropDuplicates(["batch_id", "row_no"]))
-    batches.withColumn("in_snapshot", F.lit(True)).write.parquet(f"{folder}/ledger_batch_log.parquet")
+    # a change's place among all changes: its batch, then its row there
+    place = F.shiftleft("batch_id", 32) + F.col("row_no")
+    changes = (inputs.table("ledger_change_log").join(pending, "batch_id", "left_semi").dropDuplicates(["batch_id", "row_no"])
+               .select(*LEDGER_COLUMNS, F.lit(0).alias("partition"), place.alias("sequenceNumber")))
     path = f"{folder}/purchase_ledger.parquet"
-    spark.sql(NUMBERED_LEDGER_MERGE_SQL, base=inputs.table("purchase_ledger"), changes=changes).write.parquet(path)
+    merge_purchases(inputs.table("purchase_ledger"), changes).write.parquet(path)
+    batches.withColumn("in_snapshot", F.lit(True)).write.parquet(f"{folder}/ledger_batch_log.parquet")
+    point_view(spark, view or view_name("purchase_ledger", folder), path)
     return spark.read.parquet(path)
 
 
@@ -177,37 +169,28 @@ def batch_last_view(views: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("views"))
 
 
-def last_view_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, LAST_VIEW_MERGE_SQL, VIEW_SCHEMA, VIEW_CHANGES)
-
-
 def start_last_view(spark: SparkSession, tables_dir: str, folder: str, trigger: dict | None = None,
                     source: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                    database: str = DATABASE, view: str | None = None, compact_every: int = 20) -> StreamingQuery:
+                    view: str | None = None) -> StreamingQuery:
     """Start the stream that keeps each customer's most recent view in ``folder/last_view``.
 
-    ``source``, ``view`` and ``compact_every`` are as in :func:`start_purchase_upserts`.
+    ``source`` and ``view`` are as in :func:`start_purchase_upserts`.
     """
     inputs = Inputs(spark, tables_dir)
-    table = last_view_table(spark, f"{folder}/last_view").create_if_absent()
-    table.register(database, view or view_name("last_view", folder))
+    create_table(spark.createDataFrame([], LAST_VIEW_SCHEMA), f"{folder}/last_view")
+    into_table = merge_into(spark, f"{folder}/last_view", LAST_VIEW_MERGE_SQL, view or view_name("last_view", folder))
     stream = source if source is not None else table_stream(spark, inputs.path("view_messages"), max_files_per_trigger)
     views = decode_views(stream, inputs.view_schema, with_day=False)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch_last_view(batch), batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            table.compact(batch_id)
-
-    return (views.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True})).foreachBatch(merge).start())
+    return (views.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**(trigger or {"availableNow": True}))
+            .foreachBatch(lambda batch, batch_id: into_table(batch_last_view(batch), batch_id)).start())
 
 
 def last_view_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's most recent view time and item, and view count, over the view stream."""
     folder = run_folder(spark, "last_view_per_customer")
     run_to_end(start_last_view(spark, tables_dir, folder))
-    return last_view_table(spark, f"{folder}/last_view").read()
+    return read_snapshot(spark, f"{folder}/last_view")
+
 
 UPSERT_PURCHASE_LEDGER_SQL = """
 WITH src AS (SELECT customerid, itemid, enqueuedTime AS transactiontime, transactionid, partition, sequenceNumber

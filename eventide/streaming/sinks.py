@@ -45,11 +45,11 @@ def snapshot_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | No
     The newest ``keep`` results of this run stay, so that readers of an earlier one can finish.
     """
     spark = df.sparkSession
-    spark.createDataFrame([], df.schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    spark.createDataFrame([], df.schema).write.mode("ignore").parquet(batch_table(path, -1))
     written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch_id={batch_id}"
+        target = batch_table(path, batch_id)
         batch.write.mode("overwrite").parquet(target)
         written.append(target)
         if len(written) > keep:
@@ -58,13 +58,23 @@ def snapshot_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | No
     return _writer(df, checkpoint, trigger, name).outputMode("complete").foreachBatch(write).start()
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed result written by :func:`snapshot_table`; no rows before the first one."""
+def batch_table(path: str, batch_id: int) -> str:
+    """Where the result of one micro-batch lies below ``path``."""
+    return f"{path}/batch_id={batch_id}"
+
+
+def newest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest micro-batch, of those before ``before`` if given, whose result is committed below ``path``."""
     fs, folder = file_system(spark, path)
-    batches = sorted((int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder)
-                      if s.getPath().getName().startswith("batch_id=")), reverse=True)
-    newest = next(b for b in batches if fs.exists(file_system(spark, f"{path}/batch_id={b}/_SUCCESS")[1]))
-    return spark.read.parquet(f"{path}/batch_id={newest}")
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    batches = sorted((int(n.split("=")[1]) for n in names if n.startswith("batch_id=")), reverse=True)
+    return next((b for b in batches if (before is None or b < before)
+                 and fs.exists(file_system(spark, f"{batch_table(path, b)}/_SUCCESS")[1])), None)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed result of a stream that writes one table per micro-batch."""
+    return spark.read.parquet(batch_table(path, newest_batch(spark, path)))
 
 
 def live_result(df: DataFrame, name: str, checkpoint: str, mode: str = "complete",

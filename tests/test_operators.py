@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-import uuid
 
 from pyspark.sql import functions as F
 
@@ -12,8 +11,6 @@ from eventide.operators.graph import connected_components
 from eventide.operators.indexing import dense_index
 from eventide.operators.intervals import band_join, lookback
 from eventide.operators.ordering import previous_in_order, prior_max
-from eventide.operators.upsert import KeyedTable
-from eventide.plans.upserts import LAST_SCHEMA, batch_last_purchase, last_purchase_table
 
 BASE = dt.datetime(2024, 11, 1)
 
@@ -90,26 +87,3 @@ def test_dense_index_is_a_bijection(spark):
     ids = spark.createDataFrame([(x,) for x in [5, 10**12, 7, 5, None, -3]], "k BIGINT")
     got = sorted((r.k, r.idx) for r in dense_index(ids, "k", buckets=4).collect())
     assert sorted(i for _, i in got) == [0, 1, 2, 3] and sorted(k for k, _ in got) == [-3, 5, 7, 10**12]
-
-
-def test_keyed_table_replay_null_keys_and_order(spark, scratch):
-    t1, t2 = BASE, BASE - dt.timedelta(hours=1)
-    purchases = [spark.createDataFrame([(1, t1), (None, t1)], "customerid BIGINT, enqueuedTime TIMESTAMP"),
-                 spark.createDataFrame([(1, t2), (None, t2)], "customerid BIGINT, enqueuedTime TIMESTAMP")]
-    results = {}
-    for newest in (False, True):
-        table = last_purchase_table(spark, f"{scratch}/{uuid.uuid4().hex}", keep_newest=newest).create_if_absent()
-        for batch_id, batch in enumerate(purchases):
-            table.write_batch(batch_last_purchase(batch), batch_id)
-        table.write_batch(batch_last_purchase(purchases[1]), 1)  # a replayed batch changes nothing
-        results[newest] = sorted(((r.customerid, r.last_transaction) for r in table.read().collect()), key=repr)
-    # the unconditional overwrite follows the later batch even though its time is older
-    assert results[False] == sorted([(1, t2), (None, t1), (None, t2)], key=repr)
-    assert results[True] == sorted([(1, t1), (None, t1), (None, t2)], key=repr)
-
-
-def test_keyed_table_registers_in_catalog(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/{uuid.uuid4().hex}", "SELECT * FROM {base}", LAST_SCHEMA,
-                       LAST_SCHEMA).create_if_absent()
-    table.register("eventide_test", "empty_last")
-    assert spark.sql("SELECT count(*) AS n FROM eventide_test.empty_last").first().n == 0

@@ -13,7 +13,8 @@ from eventide.streaming.sinks import run_to_end
 
 # Made-up bodies: one good message, then deliberately malformed ones.
 GOOD = b'{"transaction": {"transactionid": 1, "customerid": 2, "itemid": 3, "state": "NY", "totalsaleamount": 4.5}}'
-NOT_ONE_OBJECT = [GOOD + b" trailing", GOOD + GOOD, GOOD.replace(b'"', b"'"), GOOD.replace(b"NY", b"N\xff"), b"", b"[]", b"null",
+NOT_ONE_OBJECT = [GOOD + b" trailing", GOOD + b"] trailing", GOOD + b"}} trailing", GOOD + b"]", GOOD + b", 3", GOOD + b", 3] x", GOOD + GOOD,
+                  GOOD.replace(b'"', b"'"), GOOD.replace(b"NY", b"N\xff"), b"", b"[]", b"null",
                   GOOD.replace(b"4.5", b"NaN")]
 INCOMPLETE = [GOOD.replace(b"4.5", b'"NaN"'), GOOD.replace(b"4.5", b'"4.5"')]
 
