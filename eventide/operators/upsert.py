@@ -98,10 +98,15 @@ def create_table(rows: DataFrame, root: str) -> None:
         rows.write.mode("overwrite").parquet(batch_table(root, -1))
 
 
-def point_view(spark: SparkSession, view: str, path: str, columns: str = "*") -> None:
-    """Let the SQL view ``database.name`` show the table at ``path``; its database is created when absent."""
+def point_view(spark: SparkSession, view: str, *paths: str, columns: str = "*", where: str = "true") -> None:
+    """Let the SQL view ``database.name`` show the table at the first path and, of those at others, the rows ``where``.
+
+    Readers see the view's old content until this call and the new one after it.  The database is
+    created when absent.
+    """
+    first, *others = (f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.split('.')[0]}")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS " + " UNION ALL ".join([first, *(f"{o} WHERE {where}" for o in others)]))
 
 
 def merge_into(spark: SparkSession, root: str, merge_sql: str, view: str, columns: str = "*",
@@ -111,13 +116,13 @@ def merge_into(spark: SparkSession, root: str, merge_sql: str, view: str, column
     The newest ``keep`` tables that this run writes stay, so that readers of an earlier one can finish.
     """
     written: list[str] = []
-    point_view(spark, view, batch_table(root, newest_batch(spark, root)), columns)
+    point_view(spark, view, batch_table(root, newest_batch(spark, root)), columns=columns)
 
     def merge(changes: DataFrame, batch_id: int) -> None:
         session, target = changes.sparkSession, batch_table(root, batch_id)
         base = session.read.parquet(batch_table(root, newest_batch(session, root, before=batch_id)))
         session.sql(merge_sql, base=base, changes=changes).write.mode("overwrite").parquet(target)
-        point_view(session, view, target, columns)
+        point_view(session, view, target, columns=columns)
         written.append(target)
         if len(written) > keep:
             fs, old = file_system(session, written.pop(0))

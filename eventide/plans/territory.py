@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.payload import DECODED_PURCHASES_SQL
-from eventide.functions.time import wall_date
+from eventide.functions.time import MICROS_PER_SECOND, wall_date, wall_time
 from eventide.operators.enrich import enrich, pin_dimension
 from eventide.plans.inputs import Inputs
 from eventide.plans.sales import SALES_BY_TERRITORY_SQL, territory_totals
@@ -105,6 +105,31 @@ def territory_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.col("total_sales") / F.col("_all")).alias("share"))
 
 
+def hourly_sales_anomalies(spark: SparkSession, tables_dir: str, spreads: float = 6.0) -> DataFrame:
+    """Hours in which a territory's sales lie more than ``spreads`` spreads from what is usual for that hour of the day.
+
+    Usual is the median over all days at the same New York hour, and the spread is the median distance from it;
+    single extreme hours move neither.  Hours without a sale count as 0.
+    """
+    hour = 3600 * MICROS_PER_SECOND
+    sold = _enriched(spark, tables_dir).groupBy("territory", F.floor(F.unix_micros("enqueuedTime") / hour).alias("hour")).agg(
+        F.coalesce(F.sum("totalsaleamount"), F.lit(0.0)).alias("sales"))
+    path = f"{run_folder(spark, 'hourly_sales_anomalies')}/sold"
+    sold.write.parquet(path)  # one row per territory and hour, read three times
+    sold = spark.read.parquet(path)
+    span = sold.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    grid = sold.select("territory").distinct().crossJoin(F.broadcast(span)).select(  # one row
+        F.col("territory").alias("place"), F.explode(F.sequence("first", "last")).alias("at"))
+    every = grid.join(sold, F.col("place").eqNullSafe(F.col("territory")) & (F.col("at") == F.col("hour")), "left").select(
+        F.col("place").alias("territory"), F.timestamp_micros(F.col("at") * hour).alias("hour_start"), F.coalesce("sales", F.lit(0.0)).alias("sales"))
+    local = F.pmod(F.floor(F.unix_micros(wall_time("hour_start")) / hour), F.lit(24))
+    same_hour = Window.partitionBy("territory", "local_hour")
+    usual = every.withColumn("local_hour", local).withColumn("expected", F.percentile("sales", F.lit(0.5)).over(same_hour))
+    spread = usual.withColumn("spread", F.percentile(F.abs(F.col("sales") - F.col("expected")), F.lit(0.5)).over(same_hour))
+    return spread.where((F.col("spread") > 0) & (F.abs(F.col("sales") - F.col("expected")) > spreads * F.col("spread"))).select(
+        "territory", "hour_start", "sales", "expected", "spread")
+
+
 _ENRICHED_SQL = f"""
 SELECT p.*, t.territory FROM ({DECODED_PURCHASES_SQL}) p JOIN {_FULL_TERRITORIES_SQL} t ON p.state = t.state
 """
@@ -228,3 +253,18 @@ SELECT m.state, full_territories, partial_territories, coalesce(p.purchases, 0)
 FROM m LEFT JOIN p ON m.state = p.state
 WHERE full_territories <> partial_territories OR in_full <> in_partial
 """
+
+HOURLY_SALES_ANOMALIES_SQL = f"""
+WITH s AS (SELECT territory, time_bucket(INTERVAL 1 HOUR, enqueuedTime) AS h, coalesce(sum(totalsaleamount), 0) AS sales
+           FROM ({_ENRICHED_SQL}) GROUP BY ALL),
+g AS (SELECT t.territory, x.h FROM (SELECT DISTINCT territory FROM s) t,
+             (SELECT unnest(generate_series((SELECT min(h) FROM s), (SELECT max(h) FROM s), INTERVAL 1 HOUR)) AS h) x),
+a AS (SELECT g.territory, g.h AS hour_start, coalesce(s.sales, 0) AS sales, hour(timezone('America/New_York', g.h)) AS local
+      FROM g LEFT JOIN s ON s.territory IS NOT DISTINCT FROM g.territory AND s.h = g.h),
+m AS (SELECT territory, local, median(sales) AS expected FROM a GROUP BY ALL),
+e AS (SELECT a.*, m.expected FROM a JOIN m ON m.territory IS NOT DISTINCT FROM a.territory AND m.local = a.local),
+p AS (SELECT territory, local, median(abs(sales - expected)) AS spread FROM e GROUP BY ALL)
+SELECT e.territory, hour_start, sales, expected, spread
+FROM e JOIN p ON p.territory IS NOT DISTINCT FROM e.territory AND p.local = e.local
+WHERE spread > 0 AND abs(sales - expected) > 6 * spread
+"""

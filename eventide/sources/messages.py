@@ -47,6 +47,16 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+def from_positions(messages: DataFrame, first: dict[int, int] | None) -> DataFrame:
+    """Messages from the sequence number on that ``first`` gives for their partition; all of other partitions."""
+    if not first:
+        return messages
+    start = F.lit(None)
+    for partition, position in first.items():
+        start = F.when(F.col("partition") == partition, position).otherwise(start)
+    return messages.where(F.col("sequenceNumber") >= F.coalesce(start, F.col("sequenceNumber")))
+
+
 def hub_stream(spark: SparkSession, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None,
                starting: str = "latest", max_per_trigger: int | None = None) -> DataFrame:
     """A message hub read through its Kafka endpoint, normalised to the envelope columns.
