@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -28,12 +29,12 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is never text of the page.
 UNREAD = {"script", "style", "template", "noscript", "svg", "math", "iframe", "object", "textarea", "select", "title",
-          "head", "canvas", "audio", "video"}
+          "canvas", "audio", "video"}
 #: Elements inside a line of text; all others start a block of their own.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter output "
              "picture q rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr".split())
-#: Elements without an end tag.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without an end tag, and the head: all that can stand in it is empty or unread, so where it ends makes no difference.
+VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 #: Open elements that the start of another one ends.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -60,7 +61,7 @@ class _Run:
 def text_features(text: str, linked: int) -> list[str]:
     """What a run of text looks like: how long it is, how much of it is links, how it ends."""
     return ["#text", f"length {min(len(text), 2000).bit_length()}", f"links {round(4 * linked / len(text))}",
-            f"stop {text[-1] in '.!?:;…”\"'}", *(["copyright"] if "©" in text[:200] else [])]
+            f"stop {text[-1] in '.!?:;…”\"'}", *(["copyright"] if "©" in text else [])]
 
 
 def parse(html: str) -> list[Node]:
@@ -71,7 +72,12 @@ def parse(html: str) -> list[Node]:
     """
     nodes = [Node(-1, ["root"])]
     open_: list[tuple[str, int]] = [("", 0)]
-    run, links, start, unread = _Run(), 0, 0, ""
+    held: Counter[str] = Counter()  # open elements by tag, so that none is looked for in vain
+    run, links, start = _Run(), 0, 0
+
+    def close_from(depth: int) -> None:
+        held.subtract(tag for tag, _ in open_[depth:])
+        del open_[depth:]
 
     def end_run() -> None:
         nonlocal run
@@ -81,7 +87,7 @@ def parse(html: str) -> list[Node]:
         run = _Run()
 
     def add(piece: str) -> None:
-        if piece and not unread:
+        if piece:
             piece = unescape(piece)
             run.pieces.append(piece)
             if links:
@@ -92,37 +98,28 @@ def parse(html: str) -> list[Node]:
             continue
         add(html[start:mark.start()])
         start, closing, tag = mark.end(), mark[1], (mark[2] or "").lower()
-        if unread:
-            if closing and tag == unread or unread == "head" and tag == "body":
-                unread = ""
-            if unread or closing:
-                continue
         if not tag:
             continue
         if tag in UNREAD:
-            if not closing and not mark[3].endswith("/"):
-                if tag == "head":
-                    unread = tag
-                else:  # nothing inside is markup, so look for the end tag only
-                    end = re.compile(rf"</{tag}\s*>", re.I).search(html, start)
-                    start = end.end() if end else len(html)
+            if not closing and not mark[3].endswith("/"):  # nothing inside is markup, so look for the end tag only
+                end = re.compile(rf"</{tag}\s*>", re.I).search(html, start)
+                start = end.end() if end else len(html)
         elif tag in ("br", "hr"):
             run.pieces.append(" ")
         elif tag in INLINE:
             links = max(0, links + (tag == "a") * (-1 if closing else 1))
         elif closing:
             end_run()
-            if any(t == tag for t, _ in open_):
-                while open_.pop()[0] != tag:
-                    pass
+            if held[tag]:
+                close_from(next(d for d in range(len(open_) - 1, 0, -1) if open_[d][0] == tag))
                 links = 0
         elif tag not in VOID:
             end_run()
             links = 0
             ended = ENDS.get(tag, {"p"})
-            for depth in range(len(open_) - 1, 0, -1):
+            for depth in range(len(open_) - 1, 0, -1) if any(held[t] for t in ended) else ():
                 if open_[depth][0] in ended:
-                    del open_[depth:]
+                    close_from(depth)
                 elif open_[depth][0] in SCOPES:
                     break
             names = {w.lower() for value in NAMES.findall(mark[3]) for w in NAME_WORD.findall(value)}
@@ -130,6 +127,7 @@ def parse(html: str) -> list[Node]:
             if "data-main" in mark[3]:
                 nodes[-1].main = 'data-main="1"' in mark[3]
             open_.append((tag, len(nodes) - 1))
+            held[tag] += 1
     add(html[start:])
     end_run()
     return nodes

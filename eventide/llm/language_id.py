@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm.tables import bounded_sample, chunks, held_out_fold, id_and_text, table
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Longer runs of letters, as in scripts without spaces, are several words.
+WORD = re.compile(r"[^\W\d_]{1,40}")
 BUCKETS = 1 << 16
 #: Words that one chain of the random field holds; longer texts are several chains.
 CHAIN = 64
@@ -32,12 +33,13 @@ UNDETERMINED = "und"
 
 
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """The words of a text in lower case; numerals such as fractions are none."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def word_features(word: str, lexicon: dict[str, str]) -> list[int]:
     """Hashed features of one word; ``lexicon`` maps frequent words to the languages that use them."""
-    padded = f"<{word[:40]}>".encode()
+    padded = f"<{word}>".encode()
     n = len(padded)
     found = [padded[i:i + 3] for i in range(n - 2)] + [padded[i:i + 2] for i in range(n - 1)]
     found += [b"p" + padded[:4], b"p" + padded[:5], b"s" + padded[-4:], b"s" + padded[-5:]]
@@ -206,10 +208,11 @@ def train(texts: list[tuple[str, str]], rounds: int = 30, rate: float = 0.3, see
     return LanguageModel(labels, weights, transitions, lexicon)
 
 
-def fit(labelled: DataFrame, training_docs: int = 800, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def fit(labelled: DataFrame, training_docs: int = 800, id_col: str = "doc_id", text_col: str = "text",
+        lang_col: str = "lang") -> LanguageModel:
     """Train on at most ``training_docs`` whole documents that have a text and a language."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    return train([tuple(r) for r in bounded_sample(rows, training_docs).collect()])
+    rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
+    return train([(r.text, r.lang) for r in bounded_sample(rows, training_docs).collect()])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,6 +233,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return source.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, n_words bigint")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, of whose words one language holds at least ``least_share``.
+
+    Texts that are null or have no letters go.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, 1 << 20):
+            found = model.identify([t or "" for t in batch.column(text_col).to_pylist()])
+            yield batch.filter(pa.array([lang != UNDETERMINED and share >= least_share for lang, share, _ in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a third of the documents, by id, is kept out of the training."""
     docs = table(spark, tables_dir, "documents")

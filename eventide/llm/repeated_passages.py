@@ -1,9 +1,9 @@
-"""Removal of passages that repeat across documents, by sliding spans of sentences and of words.
+"""Removal of passages that repeat across or within documents, by sliding spans of sentences and of words.
 
 A span starts at every sentence and takes in as many of the following ones as it needs to hold two
-sentences and ``SPAN_WORDS`` words: a single stock sentence is no passage.  Where sentences are too long for that, spans of ``RUN_WORDS`` words are
-taken, dense enough that any ``PASSAGE_WORDS`` words in a row hold a whole span.  Spans are hashed
-and joined over the whole corpus.  Where one occurs more than once, only its first occurrence
+sentences and ``SPAN_WORDS`` words: a single stock sentence is no passage.  Where sentences are too
+long for that, spans of ``RUN_WORDS`` words are taken, dense enough that any ``PASSAGE_WORDS`` words
+in a row hold a whole span.  Spans are hashed and joined over the whole corpus.  Where one occurs more than once, only its first occurrence
 (smallest document id, then position) stays; the words that any other occurrence covers are cut.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.shingles import POWER_BASE, mix, word_hashes
-from eventide.llm.tables import chunks, table
+from eventide.llm.tables import chunks, table, unused_name
 from eventide.session import run_folder
 
 #: White space after the end of a sentence; a full stop inside a word or number ends none.
@@ -140,18 +140,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     later = spans.join(repeated, "span").withColumn("first", first).where(~place.eqNullSafe(F.col("first")))
     # dealt by document first: single numbers take less room on the way than sets of them
     starts = later.select("document", "start").repartition("document").groupBy("document").agg(F.collect_set("start").alias("starts"))
+    own = docs.drop("removed_sentences")
+    document, places = unused_name("document", own.columns), unused_name("starts", own.columns)
+    starts = starts.select(F.col("document").alias(document), F.col("starts").alias(places))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            done = [(t, 0) if not s else cut(t, s) for t, s in zip(*(batch.column(c).to_pylist() for c in (text_col, "starts")))]
+            done = [(t, 0) if not s else cut(t, s) for t, s in zip(*(batch.column(c).to_pylist() for c in (text_col, places)))]
             texts, removed = zip(*done)
-            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in ("document", "starts")}
+            columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in (document, places)}
             columns |= {text_col: pa.array(texts, pa.string()), "removed_sentences": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    own = docs.drop("removed_sentences", "starts", "document")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields)
-    return own.withColumn("document", key).join(starts, "document", "left").mapInArrow(remove, f"{kinds}, removed_sentences bigint")
+    return own.withColumn(document, key).join(starts, document, "left").mapInArrow(remove, f"{kinds}, removed_sentences bigint")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

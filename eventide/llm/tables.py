@@ -37,9 +37,20 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
             yield batch.slice(start, step)
 
 
-def bounded_sample(rows: DataFrame, size: int, by: str = "text") -> DataFrame:
-    """About ``size`` rows, never more, chosen by a hash of the column ``by``; all rows if there are fewer."""
-    total = rows.count()
-    if total > size:
-        rows = rows.where(F.pmod(F.xxhash64(by), F.lit(1 << 20)) < int((1 << 20) * size / total))
-    return rows.limit(size)
+def bounded_sample(rows: DataFrame, size: int, by: str = "doc_id") -> DataFrame:
+    """The ``size`` rows with the smallest hashes of the column ``by``; all rows if there are fewer.
+
+    Only the rows below a bound that a few more than ``size`` of them are expected to meet are compared.
+    """
+    total, place = rows.count(), F.xxhash64(by)
+    wanted = size + 10 * size**0.5 + 20
+    if total > wanted:
+        rows = rows.where(place < int(2**64 * (wanted / total)) - 2**63)
+    return rows.orderBy(place).limit(size)
+
+
+def unused_name(name: str, columns: list[str]) -> str:
+    """``name``, with underscores behind it until no column is called so."""
+    while name.lower() in {c.lower() for c in columns}:
+        name += "_"
+    return name

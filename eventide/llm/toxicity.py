@@ -11,7 +11,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import exp, log1p
+from itertools import chain
+from math import exp, fsum, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +37,17 @@ def features_of(sentence: str) -> set[str]:
     return words | {f"{w[:n]}*" for w in words for n in (4, 5) if len(w) > n}
 
 
-class WordWeights(dict):
-    """Sum of the weights of a word's features, remembered for up to ``REMEMBERED`` words."""
+class WeightedFeatures(dict):
+    """The features of a word that carry a weight, remembered for up to ``REMEMBERED`` words."""
 
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[str, ...]:
         if len(self) > REMEMBERED:
             self.clear()
-        self[word] = total = sum(self.weights.get(f, 0.0) for f in features_of(word))
-        return total
+        self[word] = found = tuple(f for f in features_of(word) if f in self.weights)
+        return found
 
 
 @dataclass
@@ -57,14 +58,16 @@ class ToxicityModel:
     weights: dict[str, float]
 
     def __post_init__(self):
-        self.words = WordWeights(self.weights)
+        self.words = WeightedFeatures(self.weights)
 
     def __reduce__(self):
         return ToxicityModel, (self.base, self.weights)
 
     def sentence_scores(self, sentences: list[str]) -> list[float]:
-        words = self.words
-        odds = (self.base + sum([words[w] for w in WORD.findall(s.lower())]) for s in sentences)
+        # a feature counts once in a sentence, however often it occurs, as in training
+        words, weights = self.words, self.weights
+        found = (set(chain.from_iterable([words[w] for w in WORD.findall(s.lower())])) for s in sentences)
+        odds = (self.base + fsum(weights[f] for f in features) for features in found)
         return [1 / (1 + exp(-max(-500.0, min(30.0, x)))) for x in odds]
 
     def score(self, text: str) -> tuple[float, str | None]:
@@ -115,9 +118,10 @@ def train(texts: list[tuple[str, int]], rounds: int = 200, rate: float = 0.5, sh
     return ToxicityModel(float(base), {w: float(weights[i]) for w, i in words.items() if weights[i]})
 
 
-def fit(labelled: DataFrame, training_docs: int = 3000, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def fit(labelled: DataFrame, training_docs: int = 3000, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "toxic") -> ToxicityModel:
     """Train on at most ``training_docs`` whole documents that have a label; a null text is empty."""
-    rows = labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).alias("label")).where("label is not null")
+    rows = labelled.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).alias("label")).where("label is not null")
     return train([(r.text, int(r.label)) for r in bounded_sample(rows, training_docs).collect()])
 
 

@@ -206,6 +206,31 @@ def test_page_text_leaves_out_all_but_the_article():
     assert html_text.default_model().main_text("") == ""
 
 
+def test_page_heads_and_deep_nesting():
+    text, article = html_text.default_model().main_text, "<p>A written paragraph of the article, long enough to count.</p>"
+    want = "A written paragraph of the article, long enough to count."
+    assert text(f"<head><script>x = '</head><body>'; y = 1</script><title>T</title></head><body>{article}") == want
+    assert text(f"<title>T</title><meta charset=utf-8>{article}") == text(f"<html><head><title>T</title>{article}") == want
+    assert want in text("<center>" * 20_000 + article)
+
+
+def test_bounded_sample_gives_the_size_from_any_table(spark):
+    from eventide.llm.tables import bounded_sample
+
+    rows = spark.range(1_500_000).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"))
+    assert [bounded_sample(rows, n).count() for n in (1, 1000)] == [1, 1000] and bounded_sample(rows.limit(5), 9).count() == 5
+
+
+def test_words_of_any_length_count_and_numerals_do_not():
+    assert language_id.words_of("½ ²³ 12 a½ B") == ["a½", "b"]
+    assert "".join(language_id.words_of("x" * 100 + "y" * 30)) == "x" * 100 + "y" * 30
+    model = language_id.train([(prose(i, 50), "aa") for i in range(9)] + [(prose(i, 50).translate(str.maketrans("abcdefgh", "mnopqrst")), "zz") for i in range(9)])
+    assert model.identify(["½", "²³ 12", "abcabcabc" * 30])[:2] == [("und", 0.0, 0)] * 2
+    # code-switched text is labelled word by word
+    labels = model.label_words(" ".join(["abcd fgha ebbe cafe deaf"] * 3 + ["mnop stsm qnnq omrq pqmr"] * 3))
+    assert [lang for _, lang in labels] == ["aa"] * 15 + ["zz"] * 15
+
+
 def test_learned_labels_hold_on_unseen_documents(spark):
     root = os.environ["TEST_DATA_DIR"]
     docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet")
@@ -223,3 +248,31 @@ def test_toxic_sentences_are_found():
     score, worst = model.score(prose(500, 60) + ". What a zorgle. " + prose(501, 60))
     assert score > 0.7 and "zorgle" in worst and model.score(prose(502, 100))[0] < 0.3
     assert 0 <= model.score("")[0] <= 1
+    # repeating an ordinary word neither hides the insult nor makes one
+    word = prose(502, 1).strip(".")
+    assert model.score(f"{word} " * 300 + "zorgle fool")[0] == pytest.approx(model.score(f"{word} zorgle fool")[0])
+    assert model.score(f"{word} " * 400)[0] == pytest.approx(model.score(word)[0])
+
+
+def test_toxicity_of_documents(spark, scratch):
+    """Null, empty and repeated rows, and columns called like the result's."""
+    rows = [(i, prose(i, 60) + (" You zorgle fool." if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(240)] + [(900, None, None), (901, "", None)]
+    docs = spark.createDataFrame([(i, t, 9.0) for i, t, _ in rows], "doc_id bigint, text string, score double")
+    docs.unionByName(docs.where("doc_id = 3")).write.parquet(f"{scratch}/toxic/documents.parquet")
+    spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id bigint, toxic int").write.parquet(f"{scratch}/toxic/labels.parquet")
+    found = toxicity.document_toxicity(spark, f"{scratch}/toxic").collect()
+    truth = {i: x for i, _, x in rows}
+    held = [r for r in found if r.held_out and truth[r.doc_id] is not None]
+    assert len(found) == len(rows) + 1 and sum(r.predicted == truth[r.doc_id] for r in held) > 0.9 * len(held)
+
+
+def test_every_pipeline_stage_takes_odd_rows(spark, docs, scratch):
+    import corpus_pipeline
+
+    spark.createDataFrame([(1, prose(2, 20)), (2, None)], "item_id bigint, text string").write.parquet(f"{scratch}/stages/benchmark.parquet")
+    odd = docs.withColumns({"lang": F.lit("xx"), "n_chars": F.length("text").cast("bigint")})
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, odd, f"{scratch}/stages")
+        assert stage(spark, odd.limit(0), f"{scratch}/stages").count() == 0
+        if name != "byte_bpe":
+            assert kept.columns == odd.columns and 0 < kept.count() <= odd.count()
