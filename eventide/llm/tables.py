@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
+#: Bytes of rows that go to Python at a time; the JVM and the Python worker each hold a few such batches.
+BATCH_BYTES = 4 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +31,16 @@ def held_out_fold(id_col: str, folds: int, held: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == held, F.lit(False))
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have rows go to Python in batches of ``BATCH_BYTES``, unless the session names a size itself.
+
+    Spark's own limit of 64 MB takes several hundred MB of every executor when the rows are long texts.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if limit not in spark.conf.getAll:
+        spark.conf.set(limit, str(BATCH_BYTES))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches of about ``max_bytes`` each, so a task's memory does not follow its rows."""
     for batch in batches:
