@@ -64,9 +64,9 @@ class ToxicityModel:
         return ToxicityModel, (self.base, self.weights)
 
     def sentence_scores(self, sentences: list[str]) -> list[float]:
-        # a feature counts once in a sentence, however often it occurs, as in training
+        # a word counts once in a sentence, however often it occurs
         words, weights = self.words, self.weights
-        found = (set(chain.from_iterable([words[w] for w in WORD.findall(s.lower())])) for s in sentences)
+        found = (chain.from_iterable(words[w] for w in set(WORD.findall(s.lower()))) for s in sentences)
         odds = (self.base + fsum(weights[f] for f in features) for features in found)
         return [1 / (1 + exp(-max(-500.0, min(30.0, x)))) for x in odds]
 
