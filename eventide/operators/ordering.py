@@ -89,3 +89,28 @@ def previous_in_order(rows: DataFrame, key: str, time_col: str, tie: str, carry:
     prev = {f"prev_{c}": F.when(F.col("_first_in_block"), F.col("_before")[c]).otherwise(F.col(f"_lag_{c}"))
             for c in carry}
     return joined.withColumns(prev).drop("_blk", "_first_in_block", "_before", *[f"_lag_{c}" for c in carry])
+
+
+def counts_before(rows: DataFrame, events: DataFrame, keys: list[str], time_col: str, band_seconds: int,
+                  measures: list[str], block_seconds: int = 600) -> DataFrame:
+    """Add to ``rows`` the sums of each of ``measures`` over the ``events`` with equal ``keys`` and a time in
+    ``[time - band_seconds, time)``; 0 where there are none.
+
+    An event adds its measures just after its own time and takes them back just after the last time that
+    still sees it, so each sum is a running total.  Totals run inside blocks of the clock and continue
+    through one row per key and block: no task holds a whole key, however wide the band is.  Keys must not
+    be null.
+    """
+    micros, band, step = F.unix_micros(time_col), band_seconds * MICROS_PER_SECOND, block_seconds * MICROS_PER_SECOND
+    turns = F.explode(F.array(*[F.struct((micros + shift).alias("_t"), F.lit(sign).alias("_sign")) for shift, sign in ((0, 1), (band, -1))]))
+    changes = (events.select(*keys, *measures, turns.alias("_turn"))
+               .groupBy(*keys, F.col("_turn._t").alias("_t")).agg(*[F.sum(F.col(m) * F.col("_turn._sign")).alias(m) for m in measures]))
+    asked = rows.withColumns({"_t": micros, "_asked": F.lit(True)})
+    both = asked.unionByName(changes, allowMissingColumns=True).withColumn("_blk", F.floor(F.col("_t") / step))
+    blocks = both.groupBy(*keys, "_blk").agg(*[F.sum(m).alias(m) for m in measures])
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(*keys, "_blk", *[F.sum(m).over(earlier).alias(f"_carried_{m}") for m in measures])
+    inside = Window.partitionBy(*keys, "_blk").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    local = both.withColumns({m: F.sum(m).over(inside) for m in measures}).where("_asked")
+    return local.join(carried, [*keys, "_blk"]).select(
+        *rows.columns, *[(F.coalesce(m, F.lit(0)) + F.coalesce(f"_carried_{m}", F.lit(0))).alias(m) for m in measures])

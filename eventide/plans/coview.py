@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.payload import DECODED_PURCHASES_SQL, DECODED_VIEWS_SQL, decode_purchases, decode_views
 from eventide.functions.time import floor_to
 from eventide.operators.enrich import enrich, pin_dimension
-from eventide.operators.graph import connected_components
+from eventide.operators.graph import connected_components, weighted_page_rank
 from eventide.operators.intervals import band_join
 from eventide.plans.inputs import Inputs
 from eventide.session import run_folder
@@ -160,6 +160,13 @@ def item_coview_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comps.select(F.col("node").alias("itemid"), "component", "size")
 
 
+def item_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items ranked by how much browsing after purchases leads to them, directly and through other items."""
+    _, pairs = _pairs(spark, tables_dir)
+    edges = pairs.groupBy(F.col("transaction_item").alias("src"), F.col("view_item").alias("dst")).agg(F.count("*").alias("weight"))
+    return weighted_page_rank(edges, run_folder(spark, "item_importance")).select(F.col("node").alias("itemid"), F.col("rank").alias("importance"))
+
+
 _PAIRS_SQL = f"""
 SELECT p.partition, p.sequenceNumber, p.state, p.customerid, p.itemid AS transaction_item, v.itemid AS view_item,
        p.enqueuedTime AS trans_time, v.enqueuedTime AS view_time

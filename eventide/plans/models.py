@@ -4,9 +4,9 @@
   strengths: each view counts 1, each purchase ``purchase_weight``.  Factors are trained
   distributed; recommendations skip items the customer already bought.
 * :func:`purchase_propensity_model` — logistic regression scoring how likely a view is followed
-  by a purchase of the same item by the same customer within an hour.  Labels come from a
-  forward time-band look-up (no view-purchase pairs are formed); features are counts from the
-  training period only, and the last ``holdout`` share of the time span is held out.
+  by a purchase of the same item by the same customer within an hour.  It learns from the table of
+  :mod:`eventide.plans.training`, whose counts end before each view; the last ``holdout`` share of
+  the time span is held out.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import MICROS_PER_SECOND
 from eventide.operators.indexing import dense_index
-from eventide.operators.intervals import lookback
 from eventide.plans.inputs import Inputs
+from eventide.plans.training import COUNTS, OUTCOME_SECONDS, views_with_outcome
 from eventide.session import work_root
 
 
@@ -77,69 +78,34 @@ def item_recommendations(spark: SparkSession, tables_dir: str, top: int = 10) ->
 
 # ---- purchase propensity --------------------------------------------------------------------
 
-FEATURES = ["log_item_views", "log_customer_views", "log_customer_purchases", "log_pair_views",
-            "log_recent_pair_views", "customer_conversion", "item_conversion"]
+FEATURES = [f"log_{name}" for name in COUNTS] + ["customer_conversion", "item_conversion"]
 
 
-def labelled_views(purchases: DataFrame, views: DataFrame, hours: float = 1.0) -> DataFrame:
-    """Views with non-null customer and item, labelled 1.0 when the customer bought that item
-    at or up to ``hours`` after the view, with ``recent_pair_views``: the customer's views of
-    the same item in the ``hours`` before (this one included)."""
-    keys = ["customerid", "itemid"]
-    v = views.filter(F.col("customerid").isNotNull() & F.col("itemid").isNotNull()).select(
-        "partition", "sequenceNumber", *keys, "enqueuedTime")
-    p = purchases.filter(F.col("customerid").isNotNull() & F.col("itemid").isNotNull())
-    band = hours * 3600.0
-    out = lookback(v, p, keys, "enqueuedTime", "enqueuedTime", band, {"_later": "count"}, forward=True)
-    out = lookback(out, v, keys, "enqueuedTime", "enqueuedTime", band, {"recent_pair_views": "count"})
-    return out.withColumn("label", (F.col("_later") > 0).cast("double")).drop("_later")
-
-
-def propensity_features(labelled: DataFrame, purchases: DataFrame, cutoff) -> DataFrame:
-    """Add the feature columns; counts come from activity before ``cutoff`` only."""
-    hist_v = labelled.filter(F.col("enqueuedTime") < cutoff)
-    hist_p = purchases.filter((F.col("enqueuedTime") < cutoff) & F.col("customerid").isNotNull())
-    item_v = hist_v.groupBy("itemid").agg(F.count(F.lit(1)).alias("iv"))
-    cust_v = hist_v.groupBy("customerid").agg(F.count(F.lit(1)).alias("cv"))
-    pair_v = hist_v.groupBy("customerid", "itemid").agg(F.count(F.lit(1)).alias("pv"))
-    cust_p = hist_p.groupBy("customerid").agg(F.count(F.lit(1)).alias("cp"))
-    item_p = hist_p.filter(F.col("itemid").isNotNull()).groupBy("itemid").agg(F.count(F.lit(1)).alias("ip"))
-    f = (labelled.join(item_v, "itemid", "left").join(cust_v, "customerid", "left")
-         .join(pair_v, ["customerid", "itemid"], "left").join(cust_p, "customerid", "left")
-         .join(item_p, "itemid", "left")).fillna(0, subset=["iv", "cv", "pv", "cp", "ip"])
-    return f.select(
-        "*",
-        F.log1p("iv").alias("log_item_views"),
-        F.log1p("cv").alias("log_customer_views"),
-        F.log1p("cp").alias("log_customer_purchases"),
-        F.log1p("pv").alias("log_pair_views"),
-        F.log1p("recent_pair_views").alias("log_recent_pair_views"),
-        (F.col("cp") / (F.col("cv") + F.lit(1.0))).alias("customer_conversion"),
-        (F.col("ip") / (F.col("iv") + F.lit(1.0))).alias("item_conversion"),
-    ).drop("iv", "cv", "pv", "cp", "ip")
+def propensity_features(views: DataFrame) -> DataFrame:
+    """Add the feature columns, all made from the counts of the day before each view."""
+    return views.withColumns({f"log_{name}": F.log1p(name) for name in COUNTS} | {
+        f"{key}_conversion": F.col(f"{key}_purchases") / (F.col(f"{key}_views") + 1.0) for key in ("customer", "item")})
 
 
 def purchase_propensity_model(spark: SparkSession, tables_dir: str, holdout: float = 0.2) -> DataFrame:
-    """Every labelled view with its purchase-propensity score and whether it was held out."""
+    """Every view with its purchase-propensity score, its label (null while its hour is not over) and whether it was held out.
+
+    The model learns from views whose outcome was known when the held-out time began.
+    """
     work_root(spark)
     inputs = Inputs(spark, tables_dir)
-    purchases = inputs.purchases()
-    labelled = labelled_views(purchases, inputs.views()).checkpoint(eager=True)
-    span = labelled.agg(F.min("enqueuedTime").alias("lo"), F.max("enqueuedTime").alias("hi"))
-    lo, hi = F.unix_micros("lo"), F.unix_micros("hi")
-    cutoff_row = span.select(F.timestamp_micros((lo + (hi - lo) * (1.0 - holdout)).cast("long")).alias("c")).first()
-    cutoff = F.lit(cutoff_row.c)
-    data = propensity_features(labelled, purchases, cutoff).withColumn("heldout", F.col("enqueuedTime") >= cutoff)
-    train = data.filter(~F.col("heldout"))
+    data = propensity_features(views_with_outcome(inputs.purchases(), inputs.views())).withColumns(
+        {"label": F.col("bought").cast("double"), "micros": F.unix_micros("view_time")}).checkpoint(eager=True)
+    lo, hi = data.agg(F.min("micros"), F.max("micros")).first()
+    cutoff = lo + int((hi - lo) * (1.0 - holdout))
+    train = data.where(F.col("label").isNotNull() & (F.col("micros") + OUTCOME_SECONDS * MICROS_PER_SECOND < cutoff))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(data)
-    return scored.select(
-        "partition", "sequenceNumber", "customerid", "itemid", "enqueuedTime", "label", "heldout",
-        F.element_at(_to_array("probability"), 2).alias("score"))
+    return pipeline.fit(train).transform(data).select(
+        "partition", "sequenceNumber", "customerid", "itemid", F.col("view_time").alias("enqueuedTime"), "label",
+        (F.col("micros") >= cutoff).alias("heldout"), F.element_at(_to_array("probability"), 2).alias("score"))
 
 
 def _to_array(col: str):

@@ -13,7 +13,7 @@ import pytest
 from eventide.session import local_session
 
 TABLES = ("purchase_messages", "view_messages", "territory_file", "payload_samples", "purchase_ledger",
-          "buyer_last_seen", "ledger_change_log", "ledger_batch_log")
+          "buyer_last_seen", "ledger_change_log", "ledger_batch_log", "purchase_arrivals")
 
 
 def data_root() -> str:

@@ -45,7 +45,7 @@ def test_amount_quantiles_meet_rank_bound(spark, small):
 def test_recommendations_skip_bought_items(spark, small):
     recs = models.item_recommendations(spark, small)
     per_customer = recs.groupBy("customerid").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
-    assert per_customer.filter("n > 10 OR r > 10").count() == 0
+    assert per_customer.count() > 0 and per_customer.filter("n > 10 OR r > 10").count() == 0
     bought = Inputs(spark, small).purchases().select("customerid", "itemid").distinct()
     assert recs.join(bought, ["customerid", "itemid"]).count() == 0
 
@@ -53,7 +53,7 @@ def test_recommendations_skip_bought_items(spark, small):
 def test_propensity_model_beats_chance_on_held_out_views(spark):
     import os
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-    scored = models.purchase_propensity_model(spark, tables).filter("heldout")
+    scored = models.purchase_propensity_model(spark, tables).filter("heldout AND label IS NOT NULL")  # views of the last hour have no outcome yet
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
     assert auc > 0.6, auc
