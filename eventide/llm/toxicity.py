@@ -85,16 +85,18 @@ def train(texts: list[tuple[str, int]], rounds: int = 200, rate: float = 0.5, sh
     Features of fewer than ``min_docs`` documents get no weight, and ``shrink`` draws weights that
     explain little to zero.  Without labels of both kinds every text gets the labels' share.
     """
-    bags = [[features_of(s) for s in sentences_of(text)] or [set()] for text, _ in texts]
+    def sentences(text: str) -> list[set[str]]:
+        return [features_of(s) for s in sentences_of(text)] or [set()]
+
     labels = np.array([label for _, label in texts], float)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(set(labels)) < 2:
         return ToxicityModel(float(np.log(share / (1 - share))), {})
-    spread = Counter(w for bag in bags for w in set().union(*bag))
+    spread = Counter(w for text, _ in texts for w in set().union(*sentences(text)))
     words = {w: i for i, w in enumerate(sorted(w for w, n in spread.items() if n >= min_docs))}
     sentence_of, word_of, doc_of, n = [], [], [], 0
-    for doc, bag in enumerate(bags):
-        for sentence in bag:
+    for doc, (text, _) in enumerate(texts):
+        for sentence in sentences(text):  # once more, as the features of all texts at once take much memory
             known = [words[w] for w in sentence if w in words]
             word_of += known
             sentence_of += [n] * len(known)
@@ -105,9 +107,9 @@ def train(texts: list[tuple[str, int]], rounds: int = 200, rate: float = 0.5, sh
     for _ in range(rounds):
         odds = base + np.bincount(sentence_of, weights[word_of], n)
         p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        clean = np.exp(np.bincount(doc_of, np.log1p(-p), len(bags)))
+        clean = np.exp(np.bincount(doc_of, np.log1p(-p), len(texts)))
         # a toxic document credits its sentences as far as they explain it; a clean one blames each
-        credit = np.where(labels > 0, clean / np.maximum(1 - clean, 1e-9), -1)[doc_of] * p / len(bags)
+        credit = np.where(labels > 0, clean / np.maximum(1 - clean, 1e-9), -1)[doc_of] * p / len(texts)
         slope = np.bincount(word_of, credit[sentence_of], len(words))
         seen += slope ** 2
         step = rate / np.sqrt(seen)
@@ -118,7 +120,7 @@ def train(texts: list[tuple[str, int]], rounds: int = 200, rate: float = 0.5, sh
     return ToxicityModel(float(base), {w: float(weights[i]) for w, i in words.items() if weights[i]})
 
 
-def fit(labelled: DataFrame, training_docs: int = 3000, id_col: str = "doc_id", text_col: str = "text",
+def fit(labelled: DataFrame, training_docs: int = 6000, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic") -> ToxicityModel:
     """Train on at most ``training_docs`` whole documents that have a label; a null text is empty."""
     rows = labelled.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).alias("label")).where("label is not null")
