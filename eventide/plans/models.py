@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +27,9 @@ from eventide.plans.inputs import Inputs
 from eventide.plans.training import COUNTS, OUTCOME_SECONDS, views_with_outcome
 from eventide.session import work_root
 
+#: So many item factors, the longest, go to every task that looks for recommendations.
+LONGEST = 8192
+
 
 def interactions(purchases: DataFrame, views: DataFrame, purchase_weight: float = 5.0) -> DataFrame:
     """(customerid, itemid, strength, bought) per pair with at least one view or purchase."""
@@ -47,19 +51,57 @@ def fit_recommender(pairs: DataFrame, rank: int = 16, max_iter: int = 10, reg: f
     return als.fit(data), users, items
 
 
-def recommend(model, users: DataFrame, items: DataFrame, pairs: DataFrame, top: int = 10) -> DataFrame:
+def best_of_longest(model, wanted: DataFrame, longest: int = LONGEST) -> DataFrame:
+    """Each user's ``wanted`` best items, for users whose best items are sure to have the longest factors.
+
+    A score is at most the product of both factors' lengths.  So once a user's last wanted score among
+    the ``longest`` items reaches that bound for the next shorter factor, no other item can beat it.
+    Returns (user, wanted, items, scores), best first; items and scores are null for all other users.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    top = model.itemFactors.withColumn("length", length).orderBy(F.desc("length"), "id").limit(longest + 1).collect()
+    next_length = top[longest].length * (1 + 1e-5) if len(top) > longest else None  # a little more, for rounding
+    ids = np.array([r.id for r in top[:longest]], "int32")
+    factors = np.array([r.features for r in top[:longest]], "float32")
+
+    def search(frames):
+        for frame in frames:
+            frame = frame.sort_values("wanted", ignore_index=True)  # users of a piece want similar numbers
+            items, scores = [], []
+            for start in range(0, len(frame), 512):
+                piece = frame.iloc[start:start + 512]
+                users = np.stack(piece["features"]).astype("float32")
+                found = users @ factors.T
+                k = min(int(piece["wanted"].max()), len(ids))
+                best = np.argpartition(-found, k - 1, axis=1)[:, :k]
+                best = np.take_along_axis(best, np.argsort(-np.take_along_axis(found, best, 1), 1), 1)
+                for row, places, n, own in zip(found, best, piece["wanted"], np.linalg.norm(users, axis=1)):
+                    sure = next_length is None or n <= len(ids) and row[places[n - 1]] >= own * next_length
+                    items.append(ids[places[:n]] if sure else None)
+                    scores.append(row[places[:n]] if sure else None)
+            yield frame[["user", "wanted"]].assign(items=items, scores=scores)
+
+    rows = wanted.join(model.userFactors.withColumnRenamed("id", "user"), "user").select("user", "wanted", "features")
+    return rows.mapInPandas(search, "user int, wanted int, items array<int>, scores array<float>")
+
+
+def recommend(model, users: DataFrame, items: DataFrame, pairs: DataFrame, top: int = 10, longest: int = LONGEST) -> DataFrame:
     """Top ``top`` items per customer not already bought: (customerid, rank, itemid, score)."""
-    # whoever bought n items needs top + n candidates; customers are served in groups of similar n
-    owned = users.join(pairs.filter("bought").groupBy("customerid").count(), "customerid", "left").select(
-        "user", F.coalesce("count", F.lit(0)).alias("owned")).checkpoint(eager=True)
-    most, low, limit, parts = owned.agg(F.max("owned")).first()[0] or 0, -1, top, []
+    # whoever bought n items needs top + n candidates
+    wanted = users.join(pairs.filter("bought").groupBy("customerid").count(), "customerid", "left").select(
+        "user", (F.coalesce("count", F.lit(0)) + top).cast("int").alias("wanted"))
+    found = best_of_longest(model, wanted, longest).checkpoint(eager=True)
+    parts = [found.select("user", F.explode(F.arrays_zip("items", "scores")).alias("r")).select(
+        "user", F.col("r.items").alias("item"), F.col("r.scores").alias("score"))]
+    # the few others are compared with every item, in groups that want similar numbers
+    rest = found.filter("items IS NULL")
+    most, low, limit = rest.agg(F.max("wanted")).first()[0] or 0, 0, 2 * top
     while low < most:
-        group = owned.filter((F.col("owned") > low) & (F.col("owned") <= limit)).select("user")
-        parts.append(model.recommendForUserSubset(group, top + limit))
+        group = rest.filter((F.col("wanted") > low) & (F.col("wanted") <= limit)).select("user")
+        parts.append(model.recommendForUserSubset(group, limit).select("user", F.explode("recommendations").alias("r")).select(
+            "user", "r.item", F.col("r.rating").alias("score")))
         low, limit = limit, 2 * limit
-    recs = reduce(DataFrame.unionByName, parts).select("user", F.posexplode("recommendations").alias("pos", "r"))
-    recs = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    recs = recs.join(users, "user").join(items, "item")
+    recs = reduce(DataFrame.unionByName, parts).join(users, "user").join(items, "item")
     bought = pairs.filter("bought").select("customerid", "itemid")
     fresh = recs.join(bought, ["customerid", "itemid"], "left_anti")
     w = Window.partitionBy("customerid").orderBy(F.col("score").desc(), F.col("itemid").asc())

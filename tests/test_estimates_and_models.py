@@ -50,6 +50,20 @@ def test_recommendations_skip_bought_items(spark, small):
     assert recs.join(bought, ["customerid", "itemid"]).count() == 0
 
 
+def test_items_with_the_longest_factors_give_the_same_recommendations(spark, small):
+    inputs = Inputs(spark, small)
+    pairs = models.interactions(inputs.purchases(), inputs.views()).checkpoint()
+    model, users, items = models.fit_recommender(pairs, rank=4, max_iter=3)
+    wanted = users.withColumn("wanted", F.lit(10))
+    sure = {r.user: r.scores for r in models.best_of_longest(model, wanted, longest=300).collect() if r.items}
+    every = {r.user: [x.rating for x in r.recommendations] for r in model.recommendForUserSubset(users, 10).collect()}
+    assert len(sure) > len(every) / 2
+    assert all(abs(a - b) < 1e-5 for user, scores in sure.items() for a, b in zip(scores, every[user], strict=True))
+    few, all_items = ({(r.customerid, r.rank): r.score for r in models.recommend(model, users, items, pairs, longest=n).collect()}
+                      for n in (30, 10**6))
+    assert few.keys() == all_items.keys() and all(abs(few[k] - all_items[k]) < 1e-5 for k in few)
+
+
 def test_propensity_model_beats_chance_on_held_out_views(spark):
     import os
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
