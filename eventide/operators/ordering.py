@@ -92,25 +92,27 @@ def previous_in_order(rows: DataFrame, key: str, time_col: str, tie: str, carry:
 
 
 def counts_before(rows: DataFrame, events: DataFrame, keys: list[str], time_col: str, band_seconds: int,
-                  measures: list[str], block_seconds: int = 600) -> DataFrame:
+                  measures: list[str], block_seconds: int | None = None) -> DataFrame:
     """Add to ``rows`` the sums of each of ``measures`` over the ``events`` with equal ``keys`` and a time in
     ``[time - band_seconds, time)``; 0 where there are none.
 
-    An event adds its measures just after its own time and takes them back just after the last time that
-    still sees it, so each sum is a running total.  Totals run inside blocks of the clock and continue
-    through one row per key and block: no task holds a whole key, however wide the band is.  Keys must not
-    be null.
+    The clock is cut into blocks as long as the band, or shorter ones of ``block_seconds``.  An event adds its
+    measures in its own block just after its time; each later block that still sees it has them from the start
+    and takes them back just after the last time that sees it.  So each sum is a running total inside one block,
+    and rows and events are shuffled once.  Keys must not be null; rows without a time are left out.
     """
-    micros, band, step = F.unix_micros(time_col), band_seconds * MICROS_PER_SECOND, block_seconds * MICROS_PER_SECOND
-    turns = F.explode(F.array(*[F.struct((micros + shift).alias("_t"), F.lit(sign).alias("_sign")) for shift, sign in ((0, 1), (band, -1))]))
-    changes = (events.select(*keys, *measures, turns.alias("_turn"))
-               .groupBy(*keys, F.col("_turn._t").alias("_t")).agg(*[F.sum(F.col(m) * F.col("_turn._sign")).alias(m) for m in measures]))
-    asked = rows.withColumns({"_t": micros, "_asked": F.lit(True)})
-    both = asked.unionByName(changes, allowMissingColumns=True).withColumn("_blk", F.floor(F.col("_t") / step))
-    blocks = both.groupBy(*keys, "_blk").agg(*[F.sum(m).alias(m) for m in measures])
-    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select(*keys, "_blk", *[F.sum(m).over(earlier).alias(f"_carried_{m}") for m in measures])
-    inside = Window.partitionBy(*keys, "_blk").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    local = both.withColumns({m: F.sum(m).over(inside) for m in measures}).where("_asked")
-    return local.join(carried, [*keys, "_blk"]).select(
-        *rows.columns, *[(F.coalesce(m, F.lit(0)) + F.coalesce(f"_carried_{m}", F.lit(0))).alias(m) for m in measures])
+    micros, band = F.unix_micros(time_col), band_seconds * MICROS_PER_SECOND
+    step = min(block_seconds or band_seconds, band_seconds) * MICROS_PER_SECOND
+    own = F.floor(micros / step)
+    seen = events.select(*keys, *measures, micros.alias("_t"), own.alias("_own"),
+                         F.explode(F.sequence(own, F.floor((micros + band) / step))).alias("_blk"))
+    seen = seen.withColumn("_later", F.col("_blk") > F.col("_own")).withColumn(
+        "_t", F.when(F.col("_later"), F.col("_t") + band).otherwise(F.col("_t"))).drop("_own")
+    asked = rows.where(F.col(time_col).isNotNull()).withColumns({"_t": micros, "_blk": own, "_later": F.lit(None).cast("boolean")})
+    block = Window.partitionBy(*keys, "_blk").orderBy("_t")
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = block.rangeBetween(Window.unboundedPreceding, -1)
+    at_start = {m: F.sum(F.when(F.col("_later"), F.col(m))).over(whole) for m in measures}
+    changes = {m: F.sum(F.when(F.col("_later"), -F.col(m)).otherwise(F.col(m))).over(before) for m in measures}
+    sums = {m: F.coalesce(at_start[m], F.lit(0)) + F.coalesce(changes[m], F.lit(0)) for m in measures}
+    return asked.unionByName(seen, allowMissingColumns=True).withColumns(sums).where("_later IS NULL").select(*rows.columns, *measures)

@@ -107,6 +107,16 @@ def test_counts_before_cross_blocks_and_leave_out_the_time_itself(spark):
     assert rows_of(got) == sorted(((k, t, sum(k == j and 0 < (t - u).total_seconds() <= 20 for j, u in events)) for k, t in asked), key=repr)
 
 
+def test_counts_before_shuffle_rows_and_events_once(spark):
+    draw = random.Random(5)
+    asked, events = ([(draw.randint(1, 2), at(draw.randint(0, 90))) for _ in range(80)] for _ in range(2))
+    rows = spark.createDataFrame(asked, "k int, t timestamp")
+    got = counts_before(rows, spark.createDataFrame(events, "k int, t timestamp").withColumn("n", F.lit(1)), ["k"], "t", 20, ["n"])
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Window ") == 1
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert rows_of(got) == sorted(((k, t, sum(k == j and 0 < (t - u).total_seconds() <= 20 for j, u in events)) for k, t in asked), key=repr)
+
+
 def test_totals_are_right_after_every_batch(spark, small, scratch):
     """The stream in four parts, cut across partitions and days of arrival, with one micro-batch replayed."""
     tables, run = f"{scratch}/corrected", f"{scratch}/corrected-run"
