@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.payload import DECODED_VIEWS_SQL
 from eventide.operators.graph import weighted_page_rank
 from eventide.operators.ordering import counts_before
-from eventide.plans import corrections, coview, paths
+from eventide.plans import corrections, coview, paths, training
 from eventide.plans.coview import COVIEWED_AFTER_PURCHASE_COUNTS_SQL
 from eventide.plans.customers import DEDUPE_PURCHASE_MESSAGES_SQL
 from eventide.streaming.sinks import read_snapshot, run_to_end
@@ -117,6 +117,11 @@ def test_counts_before_shuffle_rows_and_events_once(spark):
     assert rows_of(got) == sorted(((k, t, sum(k == j and 0 < (t - u).total_seconds() <= 20 for j, u in events)) for k, t in asked), key=repr)
 
 
+def test_training_table_reads_the_views_once_per_count(spark, small):
+    plan = training.view_training_table(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("view_messages.parquet") <= 4  # the rows themselves, and the views of a pair, a customer and an item
+
+
 def test_totals_are_right_after_every_batch(spark, small, scratch):
     """The stream in four parts, cut across partitions and days of arrival, with one micro-batch replayed."""
     tables, run = f"{scratch}/corrected", f"{scratch}/corrected-run"
