@@ -12,7 +12,7 @@ from eventide.plans.coview import start_views_after_purchase
 from eventide.plans.inputs import Inputs
 from eventide.streaming.sinks import read_snapshot, run_to_end
 from tests.conftest import rows_of
-from tests.helpers import at, purchase, view, write_table
+from tests.helpers import at, envelopes, purchase, view, write_table
 
 
 def _tables(spark, small, scratch, purchases, views=()):
@@ -110,6 +110,26 @@ def test_rate_limited_landing_laws(spark, small):
     assert len(set(ids)) == len(ids)
 
 
+def test_hub_partitions_land_side_by_side_and_resume(spark, small, scratch):
+    folder = f"{scratch}/{uuid.uuid4().hex}"
+    # made-up purchases in two hub partitions
+    rows = [(purchase(10 * p + n, 1, 2, "NY", 1.0), p, n, at(n)) for p in (0, 3) for n in range(5)]
+    parts = landing.stage_in_chunks(envelopes(spark, rows).coalesce(1), f"{folder}/source", 2)
+    assert len(parts) == 2
+    schema = Inputs(spark, small).purchase_schema
+    for _ in range(2):  # the second start finds nothing new
+        running = [landing.start_rate_limited_landing(spark, landing.table_stream(spark, part, 1), schema, folder, lane=lane, lanes=2)
+                   for lane, part in enumerate(parts)]
+        for query in running:
+            run_to_end(query)
+        batches = spark.read.parquet(f"{folder}/table").groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("partition").alias("partitions")).collect()
+        assert sorted(r.n for r in batches) == [1, 1, 2, 2, 2, 2] and all(r.partitions == 1 for r in batches)
+    landed = landing.read_rate_limited_table(spark, folder, schema)
+    assert sorted((r.partition, r.sequenceNumber, r.data.transaction.transactionid) for r in landed.collect()) == [
+        (p, n, 10 * p + n) for p in (0, 3) for n in range(5)]
+
+
 def test_dedupe_within_watermark_keeps_one_copy(spark, small):
     out = dedupe.dedupe_purchases_within_watermark(spark, small)
     purchases = Inputs(spark, small).purchases()
