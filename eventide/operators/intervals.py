@@ -47,7 +47,7 @@ def band_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str
     return out
 
 
-def lookback(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str,
+def lookback(left: DataFrame, right: DataFrame | None, keys: list[str], left_time: str, right_time: str,
              band_s: float, outputs: dict[str, str], forward: bool = False) -> DataFrame:
     """For each ``left`` row, aggregates over ``right`` rows with the same ``keys`` and
     ``left_time - band_s <= right_time <= left_time`` (or, with ``forward``,
@@ -56,9 +56,14 @@ def lookback(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
     ``outputs`` maps an output column to ``"max_time"`` (latest right time, null if none) or
     ``"count"`` (number of right rows, 0 if none).  Left rows keep all their columns; rows with
     a null key get null / 0.
+
+    Without ``right``, the rows of ``left`` with a ``right_time``, which is then their own time, are the right rows too.
+    Such rows come from :func:`eventide.operators.ordering.in_blocks`, with ``block`` among the keys and ``micros`` as
+    ``left_time``.
     """
+    if right is None:
+        return _seen_in_band(left, keys, left_time, right_time, band_s, outputs, forward)
     width = max(int(band_s * MICROS_PER_SECOND), 1)
-    band = int(band_s * MICROS_PER_SECOND)
     lcols = left.columns
     lrows = left.select(*[F.col(c) for c in lcols],
                         F.lit(True).alias("_is_left"),
@@ -76,23 +81,26 @@ def lookback(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
         if c not in keys:
             rrows = rrows.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
     rrows = rrows.withColumn("_is_left", F.lit(False)).select(*lrows.columns)
-    # Each right row enters at the first left time that sees it and leaves after the last one, so
-    # running frames do: sums of what entered less what left, and the latest that entered.
-    enter, leave = (-band, 0) if forward else (0, band)
-    step = F.explode(F.array(F.struct(F.lit(0).alias("_order"), F.lit(1).alias("_change"), F.lit(enter).cast("bigint").alias("_shift")),
-                             F.struct(F.lit(2).alias("_order"), F.lit(-1).alias("_change"), F.lit(leave).cast("bigint").alias("_shift"))))
-    steps = rrows.withColumn("_step", step).select(
-        *[F.col(c) for c in lrows.columns if c != "_t"], (F.col("_t") + F.col("_step._shift")).alias("_t"), "_step._order", "_step._change")
-    both = lrows.withColumns({"_order": F.lit(1), "_change": F.lit(0)}).unionByName(steps)
-    w = Window.partitionBy(*keys, "_bk").orderBy("_t", "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.last(F.when(F.col("_order") == 0, F.col("_rtime")), ignorenulls=True).over(w)
-    inside = F.unix_micros(latest) >= F.col("_t") - F.lit(0 if forward else band)
+    found = _seen_in_band(lrows.unionByName(rrows), [*keys, "_bk"], "_t", "_rtime", band_s, outputs, forward)
+    return found.filter("_is_left").select(*lcols, *outputs.keys())
+
+
+def _seen_in_band(rows: DataFrame, keys: list[str], micros: str, right_time: str, band_s: float, outputs: dict[str, str],
+                  forward: bool) -> DataFrame:
+    """The ``outputs`` of :func:`lookback` for each row, over the rows of its keys that have a ``right_time``.
+
+    Only running frames are used, as Spark computes a frame with two moving ends anew for each row.
+    """
+    band = int(band_s * MICROS_PER_SECOND)
+    order = Window.partitionBy(*keys).orderBy(micros)
+    upto, out = (order.rangeBetween(Window.unboundedPreceding, end) for end in ((band, -1) if forward else (0, -band - 1)))
+    latest = F.max(right_time).over(upto)
     aggs = {}
     for name, kind in outputs.items():
         if kind == "max_time":
-            aggs[name] = F.when(inside, latest)
+            aggs[name] = F.when(F.unix_micros(latest) >= F.col(micros) - F.lit(0 if forward else band), latest)
         elif kind == "count":
-            aggs[name] = F.sum("_change").over(w)
+            aggs[name] = F.count(right_time).over(upto) - F.count(right_time).over(out)
         else:
             raise ValueError(kind)
-    return both.withColumns(aggs).filter("_is_left").select(*lcols, *outputs.keys())
+    return rows.withColumns(aggs)

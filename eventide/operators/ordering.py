@@ -91,28 +91,39 @@ def previous_in_order(rows: DataFrame, key: str, time_col: str, tie: str, carry:
     return joined.withColumns(prev).drop("_blk", "_first_in_block", "_before", *[f"_lag_{c}" for c in carry])
 
 
-def counts_before(rows: DataFrame, events: DataFrame, keys: list[str], time_col: str, band_seconds: int,
+def in_blocks(rows: DataFrame, keys: list[str], time_col: str, back_seconds: int, ahead_seconds: int = 0,
+              block_seconds: int | None = None) -> DataFrame:
+    """Lay ``rows`` out by ``keys`` and a ``block`` of the clock, together with all that they can see.
+
+    A row can see the rows of its keys up to ``back_seconds`` before and ``ahead_seconds`` after it.  So each row is in
+    its ``own`` block and, as a copy that is not ``own``, in every other block from which it is seen.  Windows per keys
+    and block, also with further keys, then need no other shuffle; ``micros`` is the time to order them by.  Blocks are
+    twice as long as what a row can see, or ``block_seconds`` long.  Rows without a time are left out.
+    """
+    micros, step = F.unix_micros(time_col), (block_seconds or 2 * (back_seconds + ahead_seconds)) * MICROS_PER_SECOND
+    first, last = (F.floor((micros + seconds * MICROS_PER_SECOND) / step) for seconds in (-ahead_seconds, back_seconds))
+    placed = rows.withColumn("block", F.explode(F.sequence(first, last)))
+    return placed.withColumn("own", F.col("block") == F.floor(micros / step)).repartition(*keys, "block").withColumn("micros", micros)
+
+
+def counts_before(rows: DataFrame, events: DataFrame | None, keys: list[str], time_col: str, band_seconds: int,
                   measures: list[str], block_seconds: int | None = None) -> DataFrame:
     """Add to ``rows`` the sums of each of ``measures`` over the ``events`` with equal ``keys`` and a time in
     ``[time - band_seconds, time)``; 0 where there are none.
 
-    The clock is cut into blocks as long as the band, or shorter ones of ``block_seconds``.  An event adds its
-    measures in its own block just after its time; each later block that still sees it has them from the start
-    and takes them back just after the last time that sees it.  So each sum is a running total inside one block,
-    and rows and events are shuffled once.  Keys must not be null; rows without a time are left out.
+    Each sum is the running total up to the row less the one up to the start of its band.  Rows and events are shuffled
+    once, see :func:`in_blocks`.  Keys must not be null; rows without a time are left out.
+
+    Without ``events``, the rows are the events too and the sums take the place of their measures.  Such rows come from
+    :func:`in_blocks`, with ``block`` among the keys and ``micros`` as their time.
     """
-    micros, band = F.unix_micros(time_col), band_seconds * MICROS_PER_SECOND
-    step = min(block_seconds or band_seconds, band_seconds) * MICROS_PER_SECOND
-    own = F.floor(micros / step)
-    seen = events.select(*keys, *measures, micros.alias("_t"), own.alias("_own"),
-                         F.explode(F.sequence(own, F.floor((micros + band) / step))).alias("_blk"))
-    seen = seen.withColumn("_later", F.col("_blk") > F.col("_own")).withColumn(
-        "_t", F.when(F.col("_later"), F.col("_t") + band).otherwise(F.col("_t"))).drop("_own")
-    asked = rows.where(F.col(time_col).isNotNull()).withColumns({"_t": micros, "_blk": own, "_later": F.lit(None).cast("boolean")})
-    block = Window.partitionBy(*keys, "_blk").orderBy("_t")
-    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = block.rangeBetween(Window.unboundedPreceding, -1)
-    at_start = {m: F.sum(F.when(F.col("_later"), F.col(m))).over(whole) for m in measures}
-    changes = {m: F.sum(F.when(F.col("_later"), -F.col(m)).otherwise(F.col(m))).over(before) for m in measures}
-    sums = {m: F.coalesce(at_start[m], F.lit(0)) + F.coalesce(changes[m], F.lit(0)) for m in measures}
-    return asked.unionByName(seen, allowMissingColumns=True).withColumns(sums).where("_later IS NULL").select(*rows.columns, *measures)
+    if events is not None:
+        asked = rows.drop(*measures).withColumn("_asked", F.lit(True))
+        both = asked.unionByName(events.select(*keys, time_col, *measures), allowMissingColumns=True)
+        placed = in_blocks(both, keys, time_col, band_seconds, block_seconds=block_seconds).where("own OR _asked IS NULL")
+        sums = counts_before(placed, None, [*keys, "block"], "micros", band_seconds, measures)
+        return sums.where("_asked").select(*rows.columns, *measures)
+    order = Window.partitionBy(*keys).orderBy(time_col)
+    upto, out = (order.rangeBetween(Window.unboundedPreceding, end) for end in (-1, -band_seconds * MICROS_PER_SECOND - 1))
+    sums = {m: F.coalesce(F.sum(m).over(upto), F.lit(0)) - F.coalesce(F.sum(m).over(out), F.lit(0)) for m in measures}
+    return rows.withColumns(sums)

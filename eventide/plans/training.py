@@ -6,13 +6,13 @@ that decides the outcome can reach a model through its inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.payload import DECODED_PURCHASES_SQL, DECODED_VIEWS_SQL
 from eventide.functions.time import MICROS_PER_SECOND
 from eventide.operators.intervals import lookback
-from eventide.operators.ordering import counts_before
+from eventide.operators.ordering import counts_before, in_blocks
 from eventide.plans.inputs import Inputs
 
 OUTCOME_SECONDS = 3600
@@ -20,23 +20,32 @@ HISTORY_SECONDS = 86_400
 COUNTS = ("customer_views", "customer_purchases", "item_views", "item_purchases", "pair_views")
 
 
+def activity_before(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the views and purchases of ``key`` in the day before each message, from messages in blocks."""
+    measures = {f"{name}_views": F.col("viewed"), f"{name}_purchases": 1 - F.col("viewed")}
+    return counts_before(rows.withColumns(measures), None, [key, "block"], "micros", HISTORY_SECONDS, list(measures))
+
+
 def views_with_outcome(purchases: DataFrame, views: DataFrame) -> DataFrame:
     """One row per view with ``bought`` and the counts of the day before it, from decoded messages.
 
     A message landed twice counts once.  ``bought`` is null while the hour after the view is not over.
     """
     message, pair = ["partition", "sequenceNumber"], ["customerid", "itemid"]
-    known = "customerid IS NOT NULL AND itemid IS NOT NULL"
     last = purchases.agg(F.max("enqueuedTime").alias("last"))
-    purchases, views = (m.where(known).select(*message, *pair, F.col("enqueuedTime").alias("view_time")).dropDuplicates(message)
-                        for m in (purchases, views))
-    rows = lookback(views, purchases, pair, "view_time", "view_time", OUTCOME_SECONDS, {"later": "count"}, forward=True)
-    rows = counts_before(rows, views.withColumn("pair_views", F.lit(1)), pair, "view_time", HISTORY_SECONDS, ["pair_views"])
-    for key, name in (("customerid", "customer"), ("itemid", "item")):
-        measures = [f"{name}_views", f"{name}_purchases"]
-        events = (views.select(key, "view_time", F.lit(1).alias(measures[0]), F.lit(0).alias(measures[1]))
-                  .unionAll(purchases.select(key, "view_time", F.lit(0), F.lit(1))))
-        rows = counts_before(rows, events, [key], "view_time", HISTORY_SECONDS, measures)
+    views, purchases = (m.select(*message, *pair, F.col("enqueuedTime").alias("view_time"), F.lit(viewed).alias("viewed"))
+                        for m, viewed in ((views, 1), (purchases, 0)))
+    rows = views.unionAll(purchases).where("customerid IS NOT NULL AND itemid IS NOT NULL")
+    # All messages are shuffled twice, by item and by customer.  The copies of a message have the same item and time.
+    copies = Window.partitionBy("itemid", "block", "micros", "viewed", *message).orderBy("customerid")
+    rows = in_blocks(rows, ["itemid"], "view_time", HISTORY_SECONDS).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    rows = activity_before(rows, "itemid", "item").where("own").drop("own", "block", "micros", "copy")
+    rows = in_blocks(rows, ["customerid"], "view_time", HISTORY_SECONDS, OUTCOME_SECONDS)
+    rows = activity_before(rows, "customerid", "customer")
+    pair_block = [*pair, "block"]
+    rows = counts_before(rows.withColumn("pair_views", F.col("viewed")), None, pair_block, "micros", HISTORY_SECONDS, ["pair_views"])
+    rows = lookback(rows.withColumn("purchase_time", F.when(F.col("viewed") == 0, F.col("view_time"))), None, pair_block,
+                    "micros", "purchase_time", OUTCOME_SECONDS, {"later": "count"}, forward=True).where("own AND viewed = 1")
     over = F.unix_micros("view_time") + OUTCOME_SECONDS * MICROS_PER_SECOND <= F.unix_micros("last")
     bought = F.when(F.col("later") > 0, True).when(over, False)
     return rows.crossJoin(F.broadcast(last)).select(*message, *pair, "view_time", bought.alias("bought"), *COUNTS)  # one row

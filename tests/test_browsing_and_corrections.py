@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.payload import DECODED_VIEWS_SQL
 from eventide.operators.graph import weighted_page_rank
-from eventide.operators.ordering import counts_before
+from eventide.operators.intervals import lookback
+from eventide.operators.ordering import counts_before, in_blocks
 from eventide.plans import corrections, coview, paths, training
 from eventide.plans.coview import COVIEWED_AFTER_PURCHASE_COUNTS_SQL
 from eventide.plans.customers import DEDUPE_PURCHASE_MESSAGES_SQL
@@ -117,11 +118,29 @@ def test_counts_before_shuffle_rows_and_events_once(spark):
     assert rows_of(got) == sorted(((k, t, sum(k == j and 0 < (t - u).total_seconds() <= 20 for j, u in events)) for k, t in asked), key=repr)
 
 
+def test_rows_in_blocks_see_all_around_them(spark):
+    draw = random.Random(6)
+    rows = [(i, draw.randint(1, 2), at(draw.randint(0, 60)), draw.random() < 0.5) for i in range(120)]
+    placed = in_blocks(spark.createDataFrame(rows, "id int, k int, t timestamp, bought boolean"), ["k"], "t", 20, 9, block_seconds=7)
+    placed = placed.withColumns({"n": F.lit(1), "bought_at": F.when(F.col("bought"), F.col("t"))})
+    got = lookback(counts_before(placed, None, ["k", "block"], "micros", 20, ["n"]), None, ["k", "block"], "micros", "bought_at", 9,
+                   {"later": "count", "latest": "max_time"}, forward=True).where("own").select("id", "n", "later", "latest")
+    ahead = {i: [u for _, j, u, b in rows if b and k == j and 0 <= (u - t).total_seconds() <= 9] for i, k, t, _ in rows}
+    assert rows_of(got) == sorted(((i, sum(k == j and 0 < (t - u).total_seconds() <= 20 for _, j, u, _ in rows), len(ahead[i]),
+                                    max(ahead[i], default=None)) for i, k, t, _ in rows), key=repr)
+
+
 def test_training_table_reads_the_views_once_per_count(spark, small):
     plan = training.view_training_table(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("view_messages.parquet") <= 4  # the rows themselves, and the views of a pair, a customer and an item
 
 
+def test_training_table_shuffles_all_messages_twice(spark, small):
+    plan = training.view_training_table(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("view_messages.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 2  # by item and by customer
+
+
 def test_totals_are_right_after_every_batch(spark, small, scratch):
     """The stream in four parts, cut across partitions and days of arrival, with one micro-batch replayed."""
     tables, run = f"{scratch}/corrected", f"{scratch}/corrected-run"
